@@ -298,3 +298,31 @@ def approx_distinct_stations_by_brand(spark: SparkSession, base: str) -> DataFra
 
 def approx_daily_median_price_by_fuel(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_daily_median_price_by_fuel(daily_closing_prices(spark, base))
+
+
+# Refresh jobs: write every table under a fresh folder in the shared checkpoint area.
+DEFAULT_WAVE_CUTOFFS = ("2026-02-15 00:00:00", "2026-03-15 00:00:00")
+
+
+def full_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Build all thirteen tables from every landed row; one row per table with its row count."""
+    from pricelake.plans.pipeline import read_inputs
+    from pricelake.plans.refresh import full_refresh as run
+    from pricelake.session import work_dir
+
+    return run(spark, read_inputs(spark, base), root or work_dir(spark, "full-refresh"))
+
+
+def incremental_refresh(
+    spark: SparkSession, base: str, cutoffs=DEFAULT_WAVE_CUTOFFS, root: str | None = None
+) -> DataFrame:
+    """Load the landed files in waves split at ``cutoffs``, then the rest; returns the final row counts."""
+    from pricelake.plans.pipeline import read_inputs
+    from pricelake.plans.refresh import incremental_refresh as run
+    from pricelake.session import work_dir
+
+    inputs = read_inputs(spark, base)
+    root = root or work_dir(spark, "incremental-refresh")
+    for cut in cutoffs:
+        run(spark, inputs, root, until=cut)
+    return run(spark, inputs, root)
