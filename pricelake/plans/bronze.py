@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import parse_decimal, parse_feed_timestamp, parse_flag
-from pricelake.sources.feed import FEED_COLUMNS, normalize_feed_headers
+from pricelake.sources.feed import FEED_COLUMNS, RECORD_COLUMNS, normalize_feed_headers
 
 
 def typed_value(source: str, kind: str) -> Column:
@@ -33,10 +33,13 @@ def prices_raw(feed: DataFrame) -> DataFrame:
     """The bronze price table: each distinct typed record once.
 
     Distinctness is over the 30 typed columns (texts such as 'TRUE' and 'true'
-    type alike). The aggregate combines map-side, so the heavy repeats of daily
-    snapshots collapse before the shuffle.
+    type alike). Raw records are deduplicated first: the heavy repeats of daily
+    snapshots collapse map-side before the shuffle, and typing then runs once per
+    distinct record, spread over all shuffle partitions. Typed rows are
+    deduplicated again, since different texts can type alike.
     """
-    return type_price_feed(feed).distinct()
+    feed = normalize_feed_headers(feed)
+    return type_price_feed(feed.select(*RECORD_COLUMNS).distinct()).distinct()
 
 
 def postcodes(loads: DataFrame, load_time: Column | None = None) -> DataFrame:
