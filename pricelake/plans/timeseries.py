@@ -194,13 +194,12 @@ def weekly_closure_counts(forecourts: DataFrame, first_week=FIRST_WEEK, last_wee
 def stale_latest_prices(latest: DataFrame, days: int = 7) -> DataFrame:
     """Latest prices older than ``days`` days before the newest last_update in the table.
 
-    The newest time is a one-row aggregate joined on a constant key with a
-    broadcast hint, so the table itself is never shuffled.
+    The newest time is a scalar subquery: Spark evaluates the one-value aggregate
+    first and uses it as a constant, so the table is neither joined nor shuffled.
     """
-    newest = latest.agg(F.max("last_update").alias("_newest")).withColumn("_k", F.lit(1))
-    rows = latest.withColumn("_k", F.lit(1)).join(F.broadcast(newest), "_k")
-    age = F.floor((F.unix_micros("_newest") - F.unix_micros("last_update")) / F.lit(86_400_000_000)).cast("bigint")
-    return rows.where(F.col("last_update") < F.col("_newest") - F.expr(f"INTERVAL {days} DAYS")).select(
+    newest = latest.select(F.max("last_update")).scalar()
+    age = F.floor((F.unix_micros(newest) - F.unix_micros("last_update")) / F.lit(86_400_000_000)).cast("bigint")
+    return latest.where(F.col("last_update") < newest - F.expr(f"INTERVAL {days} DAYS")).select(
         "forecourt_id", "fuel_type_code", "last_update", age.alias("age_days")
     )
 
