@@ -35,20 +35,35 @@ class Layers:
 
     ``compat=True`` reproduces the original pipeline's literal postcode, price and
     postcode-dimension rules instead of their intended behaviour.
+
+    ``materialize=True`` writes the bronze price table and both histories with
+    ``checkpoint()`` (to the session's checkpoint folder) the first time they are
+    used. Their plans branch (history boundaries, shared dimensions), and column
+    pruning makes the branches differ, so without a cut each branch would
+    recompute the whole chain from the landed rows.
     """
 
-    def __init__(self, inputs: Inputs, compat: bool = False):
+    def __init__(self, inputs: Inputs, compat: bool = False, materialize: bool = True):
         self.inputs = inputs
         self.compat = compat
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        from pricelake.session import checkpoint_dir
+
+        checkpoint_dir(df.sparkSession)
+        return df.checkpoint()
 
     @classmethod
-    def from_path(cls, spark: SparkSession, base: str, compat: bool = False) -> Layers:
-        return cls(read_inputs(spark, base), compat=compat)
+    def from_path(cls, spark: SparkSession, base: str, compat: bool = False, materialize: bool = True) -> Layers:
+        return cls(read_inputs(spark, base), compat=compat, materialize=materialize)
 
     # bronze
     @cached_property
     def bronze_prices(self) -> DataFrame:
-        return bronze.prices_raw(self.inputs.price_feed)
+        return self._cut(bronze.prices_raw(self.inputs.price_feed))
 
     @cached_property
     def bronze_postcodes(self) -> DataFrame:
@@ -66,7 +81,7 @@ class Layers:
     @cached_property
     def cdc_data(self) -> DataFrame:
         # Bronze is already distinct, but cleaning the postcode can make two records alike.
-        return silver.cdc_data(self.prepared_cdc)
+        return self._cut(silver.cdc_data(self.prepared_cdc))
 
     @cached_property
     def forecourts(self) -> DataFrame:
@@ -82,7 +97,7 @@ class Layers:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return silver.prices(self.prepared_prices)
+        return self._cut(silver.prices(self.prepared_prices))
 
     @cached_property
     def silver_postcodes(self) -> DataFrame:
