@@ -1,4 +1,4 @@
-"""Running a function over Arrow batches of documents."""
+"""Running functions over Arrow batches of documents, and keeping intermediate tables."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from pricelake.session import work_dir
 
-def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:
+
+def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object]], schema: str | StructType) -> DataFrame:
     """Apply ``make`` to every Arrow batch; it returns the new columns as Arrow or NumPy arrays by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -18,3 +21,10 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in made.values()], list(made))
 
     return df.mapInArrow(run, schema)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table under the cluster's shared folder and return it as read from there."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.compression_rules import compression_rules
+from pricelake.llm.repeated_passages import remove_repeated_passages
 from pricelake.llm.token_counts import token_counts
 from pricelake.llm.token_files import document_positions, read_token_files, write_token_files
 from pricelake.llm.word_encoding import encode_documents
@@ -38,3 +39,10 @@ def token_file_positions(spark: SparkSession, base: str) -> DataFrame:
     path = work_dir(spark, "tokens")
     write_token_files(documents(spark, base), path)
     return document_positions(read_token_files(spark, path))
+
+
+def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document lie in repeated runs of 35 words, and a digest of the others."""
+    left = remove_repeated_passages(documents(spark, base).select("doc_id", "text"))
+    words = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words).cast("binary"), 256).alias("kept_sha256"))
