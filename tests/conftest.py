@@ -2,13 +2,14 @@ import os
 
 import pytest
 
-from pricelake.session import build_session
+from pricelake.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
+    checkpoint_dir(s)
     yield s
 
 
