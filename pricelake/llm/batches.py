@@ -5,12 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricelake.session import work_dir
 
 
+BATCH_ROWS = 1_000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size so that a batch of long texts fits in a Python worker."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object]], schema: str | StructType) -> DataFrame:
     """Apply ``make`` to every Arrow batch; it returns the new columns as Arrow or NumPy arrays by name."""
 
@@ -20,6 +30,7 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict[str, object
                 made = make(batch)
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in made.values()], list(made))
 
+    small_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
