@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pricelake.llm.batches import map_batches
 from pricelake.llm.pieces import SPACED, Splitter, byte_letters, load_tokenizer, read_tokenizer
 
-KEPT_PIECES = 200_000
+KEPT_PIECES = 600_000
 _GAP = re.compile(r"\s{2,}(?=\S)")
 
 
@@ -33,46 +33,49 @@ class PrefixCounter:
         self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.longest = max(map(len, self.vocabulary))
         self.letters = byte_letters()
-        self._follows: dict[tuple[str, str], bool] = {}
-        self._counts: dict[str, tuple[int, ...]] = {}
+        self._follows: dict[int, bool] = {}
         self._totals: dict[str, int] = {}
 
-    def _can_follow(self, before: str, token: str) -> bool:
-        """Whether ``token`` can come right after ``before`` in an encoding; ``before`` may be empty."""
-        key = (before, token)
-        known = self._follows.get(key)
-        if known is None:
-            if len(self._follows) > 2 * KEPT_PIECES:
-                self._follows.clear()
-            made = [t.value for t in self.tokenizer.model.tokenize(before + token)]
-            known = self._follows[key] = made == ([before, token] if before else [token])
+    def _can_follow(self, before: int, token: int) -> bool:
+        """Whether ``token`` can come right after ``before`` in an encoding; -1 stands for its start."""
+        if len(self._follows) > KEPT_PIECES:
+            self._follows.clear()
+        text = self.tokenizer.id_to_token(token)
+        if before >= 0:
+            text = self.tokenizer.id_to_token(before) + text
+        made = [t.id for t in self.tokenizer.model.tokenize(text)]
+        known = self._follows[(before + 1) << 32 | token] = made == ([before, token] if before >= 0 else [token])
         return known
 
-    def piece(self, piece: str) -> tuple[int, ...]:
+    def piece(self, piece: str) -> list[int]:
         """Token counts after each character of one piece."""
-        known = self._counts.get(piece)
-        if known is None:
-            if piece in ("'re", "'ve", "'ll"):
-                known = (1, 2, len(self.tokenizer.model.tokenize(piece)))  # cut short, these are two pieces
-            else:
-                known = self._walk(piece)
-            if len(self._counts) >= KEPT_PIECES:
-                self._counts.clear()
-                self._totals.clear()
-            self._counts[piece], self._totals[piece] = known, known[-1]
-        return known
-
-    def _walk(self, piece: str) -> tuple[int, ...]:
-        shown = "".join(map(self.letters.__getitem__, piece.encode()))
-        last, count = [""], [0]
+        if piece in ("'re", "'ve", "'ll"):
+            return [1, 2, len(self.tokenizer.model.tokenize(piece))]  # cut short, these are two pieces
+        count = self._walk(piece.encode())
+        return count[1:] if piece.isascii() else [count[k] for k in np.cumsum([len(c.encode()) for c in piece])]
+
+    def _walk(self, piece: bytes) -> list[int]:
+        """Token counts of all prefixes of a piece, by bytes."""
+        shown = "".join(map(self.letters.__getitem__, piece))
+        token_of, follows, longest = self.vocabulary.get, self._follows.get, self.longest
+        last, count = [-1], [0]
         for end in range(1, len(shown) + 1):
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                token = shown[start:end]
-                if token in self.vocabulary and self._can_follow(last[start], token):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
-        return tuple(count[1:]) if piece.isascii() else tuple(count[k] for k in np.cumsum([len(c.encode()) for c in piece]))
+            for start in range(end - 1, max(-1, end - longest - 1), -1):
+                token = token_of(shown[start:end])
+                if token is not None:
+                    before = last[start]
+                    fits = follows((before + 1) << 32 | token)
+                    if fits or fits is None and self._can_follow(before, token):
+                        last.append(token)
+                        count.append(count[start] + 1)
+                        break
+        return count
+
+    def _total(self, piece: str) -> int:
+        if len(self._totals) >= KEPT_PIECES:
+            self._totals.clear()
+        known = self._totals[piece] = self._walk(piece.encode())[-1]
+        return known
 
     def total(self, text: str) -> int:
         """Tokens of a whole text."""
@@ -83,7 +86,7 @@ class PrefixCounter:
             elif part:
                 pieces = self.splitter.pieces(part)
                 found = list(map(self._totals.get, pieces))
-                n += sum(found) if None not in found else sum(self.piece(p)[-1] if x is None else x for p, x in zip(pieces, found))
+                n += sum(found) if None not in found else sum(self._total(p) if x is None else x for p, x in zip(pieces, found))
         return n
 
     def prefixes(self, text: str) -> np.ndarray:
@@ -103,7 +106,7 @@ class PrefixCounter:
             counts += [base + x for x in own]
             base += own[-1]
         for gap in _GAP.finditer(text):  # a text that ends in several spaces has them in one piece
-            counts[gap.end()] = counts[gap.start()] + self._walk(gap[0])[-1]
+            counts[gap.end()] = counts[gap.start()] + self._walk(gap[0].encode())[-1]
         return np.array(counts)
 
     def cut(self, text: str, budget: int) -> int:
