@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
 from typing import TYPE_CHECKING
 
@@ -66,6 +67,35 @@ class Splitter:
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+class PieceEncoder:
+    """Encodes texts piece by piece with the tokenizer library; ids of pieces are kept for later texts."""
+
+    def __init__(self, definition: str, plain: re.Pattern = SPACED, kept: int = 600_000):
+        self.tokenizer = load_tokenizer(definition)
+        self.splitter = Splitter(self.tokenizer, plain)
+        self.kept = kept
+        self._ids: dict[str, bytes] = {}
+
+    def learn(self, new: list[str]) -> None:
+        """Find the ids of pieces that are not kept yet."""
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._ids[piece] = array("I", found.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit integers in the machine's byte order."""
+        if len(self._ids) > self.kept:
+            self._ids.clear()
+        parts = [[p if k % 2 else self.splitter.pieces(p) for k, p in enumerate(self.splitter.segments(t))] for t in texts]
+        self.learn(list({p for own in parts for part in own[::2] for p in part} - self._ids.keys()))
+        known, special = self._ids.__getitem__, self.splitter.special
+        return [b"".join(array("I", [special[p]]).tobytes() if k % 2 else b"".join(map(known, p)) for k, p in enumerate(own)) for own in parts]
+
+
+@lru_cache(maxsize=2)
+def piece_encoder(definition: str) -> PieceEncoder:
+    return PieceEncoder(definition)
+
+
 @lru_cache(maxsize=1)
 def byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte."""

@@ -15,8 +15,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.batches import map_batches
-from pricelake.llm.pieces import load_tokenizer, read_tokenizer
+from pricelake.llm.batches import map_batches, small_batches
+from pricelake.llm.pieces import piece_encoder, read_tokenizer
 
 ENCODED_CHARS = 1 << 20
 
@@ -30,25 +30,26 @@ def write_token_files(docs: DataFrame, path: str, end_id: int | None = 0, tokeni
     all kept, in order of their texts' hashes. An index entry covers ``stripe_rows`` rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer, folder))
-    end = [] if end_id is None else [end_id]
+    end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, part, start = load_tokenizer(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = piece_encoder(shared.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             cuts = np.flatnonzero(np.diff(np.cumsum([0, *map(len, texts)]) // ENCODED_CHARS)).tolist()
             for a, b in zip([0, *(c + 1 for c in cuts)], [*(c + 1 for c in cuts), len(texts)]):
                 if a == b:
                     continue
-                ids = [np.array(e.ids + end, np.int32) for e in library.encode_batch_fast(texts[a:b], add_special_tokens=False)]
-                offsets = np.cumsum([0, *map(len, ids)])
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(ids)))
+                ids = [found + end for found in encoder.encode(texts[a:b])]
+                offsets = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], pa.array(np.full(b - a, part, np.int32)), pa.array(start + offsets[:-1]), pa.array(np.diff(offsets)), lists],
                     ["doc_id", "part", "start", "n_tokens", "ids"],
                 )
                 start += int(offsets[-1])
 
+    small_batches(docs.sparkSession)
     order = [F.col(id_col), F.xxhash64(text_col)]
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[id_col].dataType.simpleString()

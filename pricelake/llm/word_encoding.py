@@ -7,19 +7,23 @@ tokenizer does.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
-import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.llm.batches import map_batches
+from pricelake.llm.batches import map_batches, small_batches
 from pricelake.llm.lexicon import Lexicon, build_lexicon, share_file
-from pricelake.llm.pieces import WORDS, Splitter, byte_letters, load_tokenizer, read_tokenizer
+from pricelake.llm.pieces import WORDS, PieceEncoder, Splitter, byte_letters, load_tokenizer, read_tokenizer
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 KEPT_WORDS = 200_000
 
@@ -44,52 +48,35 @@ def frequent_words(docs: DataFrame, definition: str, n: int, text_col: str = "te
                     yield flush()
         yield flush()
 
+    small_batches(docs.sparkSession)
     counted = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
-class WordEncoder:
-    """Encodes texts word by word; words are looked up in the lexicon and kept for later texts."""
+class WordEncoder(PieceEncoder):
+    """Encodes texts word by word; new words are looked up in the lexicon before they are merged."""
 
     def __init__(self, definition: str, lexicon: str):
-        self.tokenizer = load_tokenizer(definition)
-        self.splitter = Splitter(self.tokenizer, WORDS)
+        super().__init__(definition, WORDS)
         self.lexicon = Lexicon(lexicon)
         self.letters = byte_letters()
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
-        self._ids: dict[str, bytes] = {}
-
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word by the tokenizer's merges."""
-        return merge_word(self.tokenizer, self.letters, word)
 
-    def learn(self, words: set[str]) -> None:
-        """Find the ids of words that are not yet kept."""
-        if len(self._ids) > KEPT_WORDS:
-            self._ids.clear()
-        new = [w for w in words if w not in self._ids]
+    def learn(self, new: list[str]) -> None:
         for word, number in zip(new, self.lexicon.find([w.encode() for w in new]).tolist()):
-            ids = self.merge(word) if number < 0 else self.lexicon.ids_of(number)
-            self._ids[word] = np.asarray(ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        parts = [[p if k % 2 else self.splitter.pieces(p) for k, p in enumerate(self.splitter.segments(t))] for t in texts]
-        self.learn({w for own in parts for part in own[::2] for w in part})
-        return [b"".join(self._special(p) if k % 2 else b"".join(map(self._ids.__getitem__, p)) for k, p in enumerate(own)) for own in parts]
-
-    def _special(self, text: str) -> bytes:
-        return np.array([self.splitter.special[text]], "<u4").tobytes()
+            ids = merge_word(self.tokenizer, self.letters, word) if number < 0 else self.lexicon.ids_of(number).tolist()
+            self._ids[word] = array("I", ids).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text that the tokenizer's decoder makes of ids, special tokens included."""
-        numbers = np.frombuffer(ids, "<u4").tolist()
+        numbers = array("I", ids).tolist()
         if self.tokenizer.decoder is not None:
             return self.tokenizer.decode(numbers, skip_special_tokens=False)
         return " ".join(map(self.tokens.__getitem__, numbers))
 
 
-def merge_word(tokenizer, letters: dict[int, str], word: str) -> list[int]:
+def merge_word(tokenizer: Tokenizer, letters: dict[int, str], word: str) -> list[int]:
+    """The ids of one word by the tokenizer's merges."""
     return [t.id for t in tokenizer.model.tokenize("".join(map(letters.__getitem__, word.encode())))]
 
 
