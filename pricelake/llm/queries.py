@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelake.llm.compression_rules import compression_rules
+from pricelake.llm.decontamination import find_leaks
+from pricelake.llm.languages import identify_languages, learn_profiles
+from pricelake.llm.near_duplicates import near_duplicates
 from pricelake.llm.repeated_passages import remove_repeated_passages
+from pricelake.llm.site_quality import site_quality
 from pricelake.llm.token_counts import token_counts
 from pricelake.llm.token_files import document_positions, read_token_files, write_token_files
+from pricelake.llm.toxicity import learn_toxicity, score_toxicity
 from pricelake.llm.word_encoding import encode_documents
 from pricelake.session import work_dir
 
@@ -17,6 +22,40 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def _fold(id_col: str, folds: int) -> Column:
+    """A fixed share of documents by a checksum of the id, for holding some out of training."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds, F.lit(-1))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out of training."""
+    docs, labels = documents(spark, base), spark.read.parquet(f"{base}/labels.parquet")
+    model = learn_toxicity(docs.where(_fold("doc_id", 5) != 0), labels.where(_fold("doc_id", 5) != 0))
+    return score_toxicity(docs, model).select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near duplicates of every document, and how many other documents it is linked to."""
+    return near_duplicates(documents(spark, base)).select("doc_id", "class_id", "n_links")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out of training."""
+    docs = documents(spark, base)
+    found = identify_languages(docs, learn_profiles(docs.where(_fold("doc_id", 4) != 2)))
+    return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document from its text, its source and its source's language sections."""
+    return site_quality(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the best match for each item."""
+    return find_leaks(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
 def compression_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Word and repeat counts of every document, and whether its compression ratios let it stay."""
     return compression_rules(documents(spark, base))
