@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.llm.batches import map_batches, stored
-from pricelake.llm.hashing import blocks, mix, run_hashes
+from pricelake.llm.hashing import blocks, mix, pack, run_hashes
 from pricelake.operators.graph import connected_components
 
 
@@ -50,21 +50,25 @@ def _gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def _sketches(docs: DataFrame, s: JoinSettings) -> DataFrame:
-    """(text, id, grams, sketch) for each row with a word."""
+    """(text, id, grams, sketch, short) for each row with a word; ``short`` has one byte of each value.
+
+    Whole values choose a text's first branches; inside a bucket, bytes tell texts apart well enough.
+    """
     factors = [np.uint64(int(x) | 1) for x in np.random.default_rng(11).integers(1, 1 << 63, s.sketch)]
 
     def make(batch: pa.RecordBatch) -> dict[str, object]:
         sizes, sketches = [], []
         for grams in _gram_sets(batch.column(2), s.words):
             sizes.append(len(grams))
-            sketches.append(np.array([(grams * f).min() >> np.uint64(32) for f in factors], np.uint32).tobytes() if len(grams) else None)
-        return {"text": batch.column(0), "id": batch.column(1), "grams": pa.array(sizes, pa.int64()), "sketch": pa.array(sketches, pa.binary())}
+            sketches.append(np.array([(grams * f).min() >> np.uint64(32) for f in factors], np.uint32) if len(grams) else np.zeros(0, np.uint32))
+        made = {"text": batch.column(0), "id": batch.column(1), "grams": pa.array(sizes, pa.int64()), "sketch": pack(sketches)}
+        return made | {"short": pack([mix(x.astype(np.uint64)).astype(np.uint8) for x in sketches])}
 
-    return map_batches(docs, make, f"text long, id {docs.schema['id'].dataType.simpleString()}, grams long, sketch binary").where("grams > 0")
+    return map_batches(docs, make, f"text long, id {docs.schema['id'].dataType.simpleString()}, grams long, sketch binary, short binary").where("grams > 0")
 
 
-def _matrix(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint32).reshape(len(sketches), -1)
+def _matrix(sketches: pa.Array, kind: type = np.uint8) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), kind).reshape(len(sketches), -1)
 
 
 def _branches(paths: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -88,14 +92,14 @@ def _groups(close: np.ndarray) -> np.ndarray:
 def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
     """(a, b): links that join all texts that may be similar, directly or over others."""
     # Jaccard distances add up: a text similar to one that is this close to a hub is linked to the hub itself.
-    loose, hub_close, hub_loose = s.similarity - 0.2, s.similarity, s.similarity - 0.35
-    sketched = texts.select("text", "sketch")
+    loose, hub_close, hub_loose = s.similarity - 0.2, s.similarity - 0.1, s.similarity - 0.45
+    sketched = texts.select("text", F.col("short").alias("sketch"))
     found, done = None, 0
     while True:
         first = done
 
         def start(batch: pa.RecordBatch) -> dict[str, object]:
-            sketches, made = _matrix(batch.column(1)), []
+            sketches, made = _matrix(batch.column(1), np.uint32), []
             for run in range(first, first + s.runs):
                 made.append(_branches(mix(np.full(len(sketches), run, np.uint64), 1), sketches, s.similarity))
             text = batch.column(0).to_numpy()
@@ -124,13 +128,13 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
                 "hub": pa.array(np.concatenate([hub[link], np.zeros(len(row), np.int64)]), mask=np.arange(link.sum() + len(row)) >= link.sum()),
             }
 
-        members, depth, meets = map_batches(sketched, start, "path long, text long"), 1, 1 - np.exp(-1.0)
+        members, depth, meets = map_batches(texts.select("text", "sketch"), start, "path long, text long"), 1, 1 - np.exp(-1.0)
         while True:
             sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.min("text").alias("hub")).where("n > 1")
             shared = stored(members.join(sizes, "path"), "buckets")
             small = shared.where(F.col("n") <= s.small).join(sketched, "text")
             small = small.groupBy("path").agg(F.collect_list(F.struct("text", "sketch")).alias("members")).select("members")
-            links = [map_batches(small, compare, "a long, b long").distinct()]
+            links = [stored(map_batches(small, compare, "a long, b long").distinct(), "links")]
             large = shared.where(F.col("n") > s.small)
             more = not large.isEmpty()
             if more and depth > s.depth:
@@ -209,7 +213,7 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(), id
     """
     rows = docs.select(F.xxhash64(text_col).alias("text"), F.col(id_col).alias("id"), F.col(text_col).alias("content"))
     own = _sketches(rows.select("text", "id", "content"), settings)
-    texts = own.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("sketch").alias("sketch"))
+    texts = own.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("sketch").alias("sketch"), F.first("short").alias("short"))
     texts = stored(texts, "texts")
     groups = connected_components(_candidates(texts, settings), "a", "b")
     links = stored(_links(rows, texts, groups, settings), "links")
