@@ -17,7 +17,7 @@ from pricelake.functions.util import as_col
 FEED_TIME_PATTERN = r"^[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT[+-][0-9]{4}"
 
 # A plain decimal numeral: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def parse_flag(c) -> Column:

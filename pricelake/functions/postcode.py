@@ -13,19 +13,12 @@ AREA_PATTERN = r"^[A-Z]{1,2}"
 OUTWARD_PATTERN = r"^[A-Z]{1,2}[0-9][0-9A-Z]?"
 
 
-def clean_postcode(c, compat: bool = False) -> Column:
+def clean_postcode(c) -> Column:
     """Remove all white space, upper-case, and put one space before the last three characters.
 
     Values shorter than five characters after stripping are only upper-cased. NULL stays NULL.
-    ``compat=True`` reproduces the original pipeline's literal rule instead: only values without
-    inner white space are split, the second part starting one character early, and padding is kept.
     """
-    raw = as_col(c)
-    if compat:
-        n = F.length(raw)
-        split = F.upper(F.concat_ws(" ", F.substring(raw, F.lit(1), n - 3), F.substring(raw, n - 3, F.lit(3))))
-        return F.when(F.regexp_count(F.trim(raw), F.lit(r"\s+")) == 0, split).otherwise(F.upper(raw))
-    packed = F.upper(F.regexp_replace(raw, r"\s", ""))
+    packed = F.upper(F.regexp_replace(as_col(c), r"\s", ""))
     n = F.length(packed)
     return F.when(
         n >= 5, F.concat(F.substring(packed, F.lit(1), n - 3), F.lit(" "), F.substring(packed, n - 2, F.lit(3)))

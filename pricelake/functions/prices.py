@@ -15,29 +15,15 @@ def _dec(v: str) -> Column:
     return F.lit(d)
 
 
-def repair_price(c, compat: bool = False) -> Column:
+def repair_price(c) -> Column:
     """Rescale a decimal price to pence by its magnitude; first matching band wins.
 
     NULL or below 0.5 → NULL (out of stock or unusable); below 2.5 → ×100 (pounds);
     below 50 → ×10; up to 500 → unchanged; up to 10,000 (exclusive) → ÷10;
     below 100,000 → ÷100; otherwise ÷1000. Computed in exact decimal arithmetic,
     then made double.
-
-    ``compat=True`` reproduces the original pipeline's literal arithmetic: double
-    multiplication and, above 1,000, division by floor(log10(p) - 3), which is NULL
-    between 1,000 and 10,000 (division by zero).
     """
     p = as_col(c)
-    if compat:
-        return (
-            F.when(p < 0.5, F.lit(None).cast("double"))
-            .when(p < 2.5, p * 100.0)
-            .when(p < 50.0, p * 10.0)
-            .when(p > 1000.0, F.try_divide(p, F.floor(F.log10(p) - 3)).cast("double"))
-            .when(p > 500.0, p / 10.0)
-            .otherwise(p)
-            .cast("double")
-        )
     return (
         F.when(p.isNull() | (p < _dec("0.5")), F.lit(None).cast("double"))
         .when(p < _dec("2.5"), (p * _dec("100")).cast("double"))

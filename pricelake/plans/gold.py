@@ -9,20 +9,16 @@ from pricelake.functions import outward_code, postcode_area
 from pricelake.operators.history import END, latest_per_key, newest_per_key
 
 
-def postcodes(silver_postcodes: DataFrame, compat: bool = False) -> DataFrame:
+def postcodes(silver_postcodes: DataFrame) -> DataFrame:
     """One row per non-NULL postcode (compared exactly) from its newest load, with area and outward code.
 
     Ties within the newest load go to the greatest latitude, then longitude (NULL lowest).
-    ``compat=True`` keeps every row of every load, as the original pipeline did.
     """
     pc = silver_postcodes.where(F.col("postcode").isNotNull())
-    if compat:
-        newest = pc.select("postcode", "latitude", "longitude").distinct()
-    else:
-        newest = newest_per_key(
-            pc.select("postcode", "ingestion_time", "latitude", "longitude"),
-            ["postcode"], "ingestion_time", ["latitude", "longitude"],
-        )
+    newest = newest_per_key(
+        pc.select("postcode", "ingestion_time", "latitude", "longitude"),
+        ["postcode"], "ingestion_time", ["latitude", "longitude"],
+    )
     return newest.select(
         "postcode",
         postcode_area("postcode").alias("geographic_postcode"),

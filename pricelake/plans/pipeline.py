@@ -33,9 +33,6 @@ def read_inputs(spark: SparkSession, base: str) -> Inputs:
 class Layers:
     """Every pipeline table as a DataFrame, derived from :class:`Inputs`.
 
-    ``compat=True`` reproduces the original pipeline's literal postcode, price and
-    postcode-dimension rules instead of their intended behaviour.
-
     ``materialize=True`` writes the bronze price table and both histories with
     ``checkpoint()`` (to the session's checkpoint folder) the first time they are
     used. Their plans branch (history boundaries, shared dimensions), and column
@@ -43,9 +40,8 @@ class Layers:
     recompute the whole chain from the landed rows.
     """
 
-    def __init__(self, inputs: Inputs, compat: bool = False, materialize: bool = True):
+    def __init__(self, inputs: Inputs, materialize: bool = True):
         self.inputs = inputs
-        self.compat = compat
         self.materialize = materialize
 
     def _cut(self, df: DataFrame) -> DataFrame:
@@ -57,8 +53,8 @@ class Layers:
         return df.checkpoint()
 
     @classmethod
-    def from_path(cls, spark: SparkSession, base: str, compat: bool = False, materialize: bool = True) -> Layers:
-        return cls(read_inputs(spark, base), compat=compat, materialize=materialize)
+    def from_path(cls, spark: SparkSession, base: str, materialize: bool = True) -> Layers:
+        return cls(read_inputs(spark, base), materialize=materialize)
 
     # bronze
     @cached_property
@@ -76,7 +72,7 @@ class Layers:
     # silver
     @cached_property
     def prepared_cdc(self) -> DataFrame:
-        return silver.prepare_cdc(self.bronze_prices, compat=self.compat)
+        return silver.prepare_cdc(self.bronze_prices)
 
     @cached_property
     def cdc_data(self) -> DataFrame:
@@ -89,11 +85,11 @@ class Layers:
 
     @cached_property
     def price_rows(self) -> DataFrame:
-        return silver.price_rows(self.cdc_data, compat=self.compat)
+        return silver.price_rows(self.cdc_data)
 
     @cached_property
     def prepared_prices(self) -> DataFrame:
-        return silver.prepare_prices(self.cdc_data, compat=self.compat)
+        return silver.prepare_prices(self.cdc_data)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -110,7 +106,7 @@ class Layers:
     # gold
     @cached_property
     def gold_postcodes(self) -> DataFrame:
-        return gold.postcodes(self.silver_postcodes, compat=self.compat)
+        return gold.postcodes(self.silver_postcodes)
 
     @cached_property
     def gold_fuel_types(self) -> DataFrame:

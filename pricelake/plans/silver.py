@@ -31,9 +31,9 @@ def station_key(postcode, trading_name):
     return F.xxhash64(postcode, trading_name)
 
 
-def prepare_cdc(bronze_prices: DataFrame, compat: bool = False) -> DataFrame:
+def prepare_cdc(bronze_prices: DataFrame) -> DataFrame:
     """Each bronze record with a clean postcode and the stable station key; the source id is dropped."""
-    pc = clean_postcode("postcode", compat=compat)
+    pc = clean_postcode("postcode")
     return bronze_prices.select(
         *[pc.alias("postcode") if c == "postcode" else F.col(c) for c in PREPARED_COLUMNS if c != "forecourt_id"],
         station_key(pc, F.col("trading_name")).alias("forecourt_id"),
@@ -99,20 +99,20 @@ def forecourts(history: DataFrame) -> DataFrame:
     return expect_or_drop(forecourts_unfiltered(history), no_qa_entries())
 
 
-def price_rows(history: DataFrame, compat: bool = False) -> DataFrame:
+def price_rows(history: DataFrame) -> DataFrame:
     """Six rows per station version, one per fuel, with reported and repaired prices (no rule applied)."""
     groups = {f: {"original_price": F.col(f), "price_timestamp": F.col(f"{f}_timestamp")} for f in PRICE_ROW_FUELS}
     rows = unpivot_groups(history, ["forecourt_id", "postcode"], groups, "fuel_type_code")
     return rows.select(
         "forecourt_id", "postcode", "fuel_type_code", "original_price",
-        repair_price("original_price", compat=compat).alias("price"),
+        repair_price("original_price").alias("price"),
         "price_timestamp",
     )
 
 
-def prepare_prices(history: DataFrame, compat: bool = False) -> DataFrame:
+def prepare_prices(history: DataFrame) -> DataFrame:
     """Per-fuel price rows; evaluating them fails if any repaired price is outrageous."""
-    return expect_or_fail(price_rows(history, compat=compat), no_outrageous_prices())
+    return expect_or_fail(price_rows(history), no_outrageous_prices())
 
 
 def prices(prepared_prices: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Edge cases of the column functions, in default and compat mode."""
+"""Edge cases of the column functions."""
 
 import datetime as dt
 from decimal import Decimal
@@ -58,41 +58,37 @@ def test_decimals(spark):
 
 
 @pytest.mark.parametrize(
-    "raw, default, compat, area, outward",
+    "raw, clean, area, outward",
     [
-        ("sw1a 1aa", "SW1A 1AA", "SW1A 1AA", "SW", "SW1A"),
-        ("sw1a1aa", "SW1A 1AA", "SW1A A1A", "SW", "SW1A"),
-        ("M11AE", "M1 1AE", "M1 11A", "M", "M1"),
-        (" M1 1AE ", "M1 1AE", " M1 1AE ", "M", "M1"),
-        ("12345", "12 345", "12 234", None, None),
-        (None, None, None, None, None),
+        ("sw1a 1aa", "SW1A 1AA", "SW", "SW1A"),
+        ("sw1a1aa", "SW1A 1AA", "SW", "SW1A"),
+        ("M11AE", "M1 1AE", "M", "M1"),
+        (" M1 1AE ", "M1 1AE", "M", "M1"),
+        ("12345", "12 345", None, None),
+        (None, None, None, None),
     ],
 )
-def test_postcodes(spark, raw, default, compat, area, outward):
+def test_postcodes(spark, raw, clean, area, outward):
     df = spark.createDataFrame([(raw,)], "p string")
-    clean = clean_postcode("p")
-    row = df.select(
-        clean.alias("d"), clean_postcode("p", compat=True).alias("c"),
-        postcode_area(clean).alias("a"), outward_code(clean).alias("o"),
-    ).first()
-    assert (row.d, row.c, row.a, row.o) == (default, compat, area, outward)
+    found = clean_postcode("p")
+    row = df.select(found.alias("c"), postcode_area(found).alias("a"), outward_code(found).alias("o")).first()
+    assert (row.c, row.a, row.o) == (clean, area, outward)
 
 
 PRICE_CASES = [
-    (None, None, None), ("-1", None, None), ("0", None, None), ("0.49", None, None),
-    ("0.5", 50.0, 50.0), ("1.459", 145.9, 145.9), ("2.5", 25.0, 25.0), ("4.99", 49.9, 49.9),
-    ("5", 50.0, 50.0), ("14.59", 145.9, 145.9), ("50", 50.0, 50.0), ("145.9", 145.9, 145.9),
-    ("500", 500.0, 500.0), ("500.01", 50.001, 50.001), ("1000", 100.0, 100.0),
-    ("1459", 145.9, None), ("9999", 999.9, None), ("14590", 145.9, 14590.0), ("145900", 145.9, 72950.0),
+    (None, None), ("-1", None), ("0", None), ("0.49", None),
+    ("0.5", 50.0), ("1.459", 145.9), ("2.5", 25.0), ("4.99", 49.9),
+    ("5", 50.0), ("14.59", 145.9), ("50", 50.0), ("145.9", 145.9),
+    ("500", 500.0), ("500.01", 50.001), ("1000", 100.0),
+    ("1459", 145.9), ("9999", 999.9), ("14590", 145.9), ("145900", 145.9),
 ]
 
 
-@pytest.mark.parametrize("text, default, compat", PRICE_CASES)
-def test_price_repair(spark, text, default, compat):
+@pytest.mark.parametrize("text, price", PRICE_CASES)
+def test_price_repair(spark, text, price):
     df = spark.createDataFrame([(text,)], "t string").select(F.col("t").cast("decimal(10,4)").alias("p"))
-    row = df.select(repair_price("p").alias("d"), repair_price("p", compat=True).alias("c")).first()
-    assert row.d == pytest.approx(default) if default is not None else row.d is None
-    assert row.c == pytest.approx(compat) if compat is not None else row.c is None
+    row = df.select(repair_price("p").alias("p")).first()
+    assert row.p == pytest.approx(price) if price is not None else row.p is None
 
 
 def test_price_repair_is_exact(spark):
