@@ -72,9 +72,11 @@ class PrefixCounter:
         return count
 
     def _total(self, piece: str) -> int:
-        if len(self._totals) >= KEPT_PIECES:
-            self._totals.clear()
-        known = self._totals[piece] = self._walk(piece.encode())[-1]
+        known = self._totals.get(piece)  # it may have come up earlier in the same text
+        if known is None:
+            if len(self._totals) >= KEPT_PIECES:
+                self._totals.clear()
+            known = self._totals[piece] = self._walk(piece.encode())[-1]
         return known
 
     def total(self, text: str) -> int:
