@@ -42,11 +42,11 @@ def prices_raw(feed: DataFrame) -> DataFrame:
     return type_price_feed(feed.select(*RECORD_COLUMNS).distinct()).distinct()
 
 
-def postcodes(loads: DataFrame, load_time: Column | None = None) -> DataFrame:
+def postcodes(loads: DataFrame, load_time: Column | None = None, keep: dict[str, Column] | None = None) -> DataFrame:
     """The bronze postcode table: every list row, with typed coordinates and its load time.
 
     Columns are bound by position (id, postcode, latitude, longitude); ``load_time``
-    defaults to the file's landing time.
+    defaults to the file's landing time. ``keep`` names further columns to add.
     """
     id_, postcode, lat, lon = loads.columns[:4]
     ingestion = load_time if load_time is not None else F.col("file_landed_at")
@@ -55,6 +55,7 @@ def postcodes(loads: DataFrame, load_time: Column | None = None) -> DataFrame:
         F.col(postcode).cast("string").alias("postcode"),
         parse_decimal(F.col(lat).cast("string"), 15, 10).alias("latitude"),
         parse_decimal(F.col(lon).cast("string"), 15, 10).alias("longitude"),
+        *[value.alias(name) for name, value in (keep or {}).items()],
     )
 
 

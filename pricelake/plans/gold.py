@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import outward_code, postcode_area
-from pricelake.operators.history import END, latest_per_key, newest_per_key
+from pricelake.operators.history import END, current, newest_per_key
 
 
 def postcodes(silver_postcodes: DataFrame) -> DataFrame:
@@ -57,11 +57,8 @@ def active_forecourts(forecourts: DataFrame) -> DataFrame:
 
 
 def latest_price_rows(prices: DataFrame) -> DataFrame:
-    """Price versions at their key's greatest price time (ties kept), shared by both latest tables."""
-    return latest_per_key(
-        prices.select("forecourt_id", "fuel_type_code", "price_timestamp", "postcode", "original_price", "price"),
-        ["forecourt_id", "fuel_type_code"], "price_timestamp",
-    )
+    """The open price version of each station and fuel, which is the one with the greatest price time."""
+    return current(prices)
 
 
 def latest_original_prices(prices: DataFrame) -> DataFrame:
