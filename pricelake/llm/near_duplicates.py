@@ -117,14 +117,16 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
             return {"a": np.concatenate(a), "b": np.concatenate(b)}
 
         def split(batch: pa.RecordBatch) -> dict[str, object]:
-            path, text, hub = (batch.column(k).to_numpy() for k in range(3))
+            text, hub = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             own = _matrix(batch.column(3))
             same = (own == _matrix(batch.column(4))).mean(1)
-            link, on = (same >= hub_loose) & (text != hub), np.flatnonzero(same < hub_close)
-            row, taken = _branches(path[on].view(np.uint64), own[on], s.similarity)
+            link, owner = (same >= hub_loose) & (text != hub), np.repeat(np.arange(len(text)), batch.column(2).value_lengths())
+            on = same[owner] < hub_close
+            path, owner = batch.column(2).flatten().to_numpy()[on], owner[on]
+            row, taken = _branches(path.view(np.uint64), own[owner], s.similarity)
             return {
                 "path": np.concatenate([np.zeros(link.sum(), np.int64), taken.view(np.int64)]),
-                "text": np.concatenate([text[link], text[on[row]]]),
+                "text": np.concatenate([text[link], text[owner[row]]]),
                 "hub": pa.array(np.concatenate([hub[link], np.zeros(len(row), np.int64)]), mask=np.arange(link.sum() + len(row)) >= link.sum()),
             }
 
@@ -142,7 +144,8 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
                 more = False
             elif more:
                 hubs = large.select("hub").distinct().join(sketched.select(F.col("text").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-                large = large.join(sketched, "text").join(hubs, "hub").select("path", "text", "hub", "sketch", "hub_sketch")
+                large = large.groupBy("text", "hub").agg(F.collect_list("path").alias("paths"))  # they may share many buckets
+                large = large.join(sketched, "text").join(hubs, "hub").select("text", "hub", "paths", "sketch", "hub_sketch")
                 large = stored(map_batches(large, split, "path long, text long, hub long"), "branches")
                 links.append(large.where("hub IS NOT NULL").select(F.col("text").alias("a"), F.col("hub").alias("b")).distinct())
                 members = large.where("hub IS NULL").select("path", "text")
