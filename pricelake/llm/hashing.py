@@ -81,8 +81,9 @@ class Block:
         """Sum of a value for each byte over every text."""
         return np.diff(_running(per_byte.astype(np.int64))[self.offsets])
 
-    @cached_property
+    @property
     def words(self) -> Words:
+        """The words, found anew at each use: a block that kept them would be in a cycle, and its memory freed late."""
         inside = ~IS_SPACE[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
