@@ -10,7 +10,12 @@ share most of their word n-grams, counted with repeats. Windows are found in thr
 2. Fingerprints are cut into eight blocks. Of two fingerprints that differ in at most 15 bits, one block
    differs in at most one; items are therefore listed under all such neighbours of their blocks, and an
    equality join finds every pair within that distance.
-3. The n-grams of the pairs found are compared exactly.
+3. The n-grams of the pairs found are compared exactly. An n-gram in a text counts for the windows that hold
+   it and not yet as many equal ones as the item has. Those windows start in one run of places, so a running
+   sum over the runs' ends gives what every window shares with the item.
+
+Texts are searched in overlapping parts. Each is twice as long as the longest item or longer, so that every
+window lies whole in some part, and no list or sum grows with the length of a text.
 """
 
 from __future__ import annotations
@@ -24,7 +29,8 @@ from pricelake.llm.batches import stored
 
 RADIUS = 15
 BROADCAST_GRAMS = 2_000_000
-_LANES, _FIELDS, _BLOCKS = 16, 4, 8
+PART_WORDS = 1_000
+_BLOCKS = 8
 
 
 def _grams(df: DataFrame, text: str, n: int) -> DataFrame:
@@ -35,18 +41,19 @@ def _grams(df: DataFrame, text: str, n: int) -> DataFrame:
     return df.select(*[c for c in df.columns if c != text], F.posexplode(found).alias("at", "gram"))
 
 
-def _lanes(gram: Column) -> list[Column]:
-    """The hash's bits as 0 or 1 in fields of 16 bits, four in a number, ready for adding up."""
-    return [F.shiftrightunsigned(gram, j).bitwiseAND(F.lit(0x0001000100010001)) for j in range(_LANES)]
+def _lanes(gram: Column, width: int) -> list[Column]:
+    """The hash's bits as 0 or 1 in fields of ``width`` bits, ready for adding up."""
+    ones = sum(1 << k for k in range(0, 64, width))
+    return [F.shiftrightunsigned(gram, j).bitwiseAND(F.lit(ones)) for j in range(width)]
 
 
 def _fingerprint(sums: list[Column], n: Column) -> Column:
     """The bits that more than half of ``n`` hashes have."""
-    bits = []
+    bits, width = [], len(sums)
     for j, total in enumerate(sums):
-        for k in range(_FIELDS):
-            bit = 1 << (16 * k + j)
-            ones = F.shiftrightunsigned(total, 16 * k).bitwiseAND(0xFFFF)
+        for k in range(0, 64, width):
+            bit = 1 << (k + j)
+            ones = F.shiftrightunsigned(total, k).bitwiseAND(F.lit((1 << width) - 1))
             bits.append(F.when(2 * ones > n, F.lit(bit - (1 << 64) if bit >> 63 else bit)).otherwise(F.lit(0)))
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
@@ -60,9 +67,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, similarity: fl
 
     Similarity is that of the multisets of word n-grams: shared ones by all ones. Returns one row for each
     document and item with a match: both ids, ``start_word`` and ``n_words`` of the best passage (the first
-    of equals) and its ``similarity``. What a short text lacks of an item's length counts as different. Case, punctuation and spacing do not matter. Null texts and items of
+    of equals that start with an n-gram of the item) and its ``similarity``. What a short text lacks of an
+    item's length counts as different. Case, punctuation and spacing do not matter. Null texts and items of
     fewer than ``n`` words match nothing; rows that repeat an id are searched one by one and reported once.
-    Items may have up to 65,000 words.
     """
     items = _grams(benchmark.select(F.xxhash64(item_col, item_text_col).alias("item"), F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")), "item_text", n)
     items = stored(items.distinct(), "items")
@@ -73,23 +80,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, similarity: fl
     rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
     hits = stored(_grams(rows, "doc_text", n).join(known, "gram").distinct(), "hits")
 
-    sizes = items.groupBy("item", "item_id").agg(F.count("*").alias("size"), *[F.sum(x).alias(f"s{j}") for j, x in enumerate(_lanes(F.col("gram")))])
-    sizes = sizes.withColumn("print", _fingerprint([F.col(f"s{j}") for j in range(_LANES)], F.col("size"))).select("item", "item_id", "size", "print")
-    order = Window.partitionBy("doc").orderBy("at")
-    lanes = [F.sum(x).over(order).alias(f"s{j}") for j, x in enumerate(_lanes(F.col("gram")))]
-    summed = hits.select("doc", "at", "gram", F.row_number().over(order).alias("rank"), *lanes)
-    places = summed.groupBy("doc").agg(F.sort_array(F.collect_list("at")).alias("places"))
-
-    # Every window that starts at a hit, has an item's size and holds enough hits.
+    longest = items.groupBy("item").count().agg(F.max("count")).first()[0] or 1
+    reach = max(longest, PART_WORDS)
+    width = 16 if 2 * reach < 1 << 15 else 32  # the highest field must not reach the sign
+    sizes = items.groupBy("item", "item_id").agg(F.count("*").cast("int").alias("size"), *[F.sum(x).alias(f"s{j}") for j, x in enumerate(_lanes(F.col("gram"), width))])
+    sizes = sizes.withColumn("print", _fingerprint([F.col(f"s{j}") for j in range(width)], F.col("size"))).select("item", "item_id", "size", "print")
+
+    # Part k holds the hits from k * reach up to (k + 2) * reach, and the windows that start in its first half.
+    parts = F.expr(f"explode(if(at < {reach}, array(0), array(int(at div {reach}) - 1, int(at div {reach}))))")
+    hits_in_parts = hits.select("doc", "at", "gram", parts.alias("part"))
+    order = Window.partitionBy("doc", "part").orderBy("at")
+    lanes = [F.sum(x).over(order).alias(f"s{j}") for j, x in enumerate(_lanes(F.col("gram"), width))]
+    summed = hits_in_parts.select("doc", "part", "at", "gram", F.row_number().over(order).alias("rank"), *lanes)
+    places = hits_in_parts.groupBy("doc", "part").agg(F.sort_array(F.collect_list("at")).alias("places"))
+
+    # Every window that starts at a hit, has an item's size and holds enough hits; these are counted by halving steps.
     enough = 2 * similarity / (1 + similarity)
-    lengths = sizes.select("size").distinct()
-    starts = summed.select("doc", "at", "rank").join(places, "doc").crossJoin(F.broadcast(lengths))
-    inside = F.expr("size(filter(slice(places, rank, size), p -> p < at + size))")
-    windows = starts.select("doc", "at", "size", "rank", inside.alias("hits")).where(F.col("hits") >= enough * F.col("size") - 1e-9)
-    low = summed.select("doc", F.col("rank"), *[(F.col(f"s{j}") - x).alias(f"a{j}") for j, x in enumerate(_lanes(F.col("gram")))])
-    high = summed.select("doc", F.col("rank").alias("last"), *[F.col(f"s{j}").alias(f"b{j}") for j in range(_LANES)])
-    windows = windows.withColumn("last", F.col("rank") + F.col("hits") - 1).join(low, ["doc", "rank"]).join(high, ["doc", "last"])
-    prints = windows.select("doc", "at", "size", _fingerprint([F.col(f"b{j}") - F.col(f"a{j}") for j in range(_LANES)], F.col("hits")).alias("window_print"))
+    lengths = sizes.select("size", F.greatest(F.ceil(enough * F.col("size") - 1e-9), F.lit(1)).cast("int").alias("least")).distinct()
+    steps = ", ".join(str(1 << k) for k in reversed(range(longest.bit_length())))
+    inside = f"aggregate(array({steps}), 0, (n, step) -> if(get(places, i + n + step - 1) < p + size, n + step, n))"
+    found = f"transform(places, (p, i) -> if(p < (part + 1L) * {reach} AND get(places, i + least - 1) < p + size, struct(p AS at, i + 1 AS rank, i + {inside} AS last), null))"
+    windows = places.crossJoin(F.broadcast(lengths)).where("size(places) >= least")
+    windows = windows.select("doc", "part", "size", F.expr(f"inline(filter({found}, w -> w IS NOT NULL))"))
+    low = summed.select("doc", "part", "rank", *[(F.col(f"s{j}") - x).alias(f"a{j}") for j, x in enumerate(_lanes(F.col("gram"), width))])
+    high = summed.select("doc", "part", F.col("rank").alias("last"), *[F.col(f"s{j}").alias(f"b{j}") for j in range(width)])
+    windows = windows.join(low, ["doc", "part", "rank"]).join(high, ["doc", "part", "last"])
+    prints = windows.select("doc", "part", "size", _fingerprint([F.col(f"b{j}") - F.col(f"a{j}") for j in range(width)], F.col("last") - F.col("rank") + 1).alias("window_print"))
 
     def listed(df: DataFrame, print_: str, near: bool) -> DataFrame:
         keys = [F.struct(F.lit(k).alias("block"), _block(F.col(print_), k).bitwiseXOR(F.lit(x)).alias("value")) for k in range(_BLOCKS) for x in ([0, *(1 << b for b in range(8))] if near else [0])]
@@ -97,13 +113,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, similarity: fl
 
     pairs = listed(prints, "window_print", False).join(listed(sizes, "print", True), ["size", "block", "value"])
     pairs = pairs.where(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS)
-    pairs = pairs.select("doc", F.col("at").alias("start"), "size", "item", "item_id").distinct()
-
-    inner = pairs.join(hits.select("doc", "at", "gram"), "doc").where("at >= start AND at < start + size")
-    inner = inner.groupBy("doc", "start", "size", "item", "item_id", "gram").agg(F.count("*").alias("here"))
-    there = items.groupBy("item", "gram").agg(F.count("*").alias("there"))
-    shared = inner.join(there, ["item", "gram"]).groupBy("doc", "start", "size", "item", "item_id").agg(F.sum(F.least("here", "there")).alias("both"))
-    alike = shared.withColumn("similarity", F.col("both") / (2 * F.col("size") - F.col("both"))).where(F.col("similarity") >= similarity - 1e-9)
+    pairs = pairs.select("doc", "part", "size", "item", "item_id").distinct()
+
+    there = items.groupBy("item", "gram").agg(F.count("*").cast("int").alias("there"))
+    shared = pairs.join(hits_in_parts, ["doc", "part"]).join(there, ["item", "gram"])
+    shared = shared.groupBy("doc", "part", "size", "item", "item_id", "gram", "there").agg(F.sort_array(F.collect_list("at")).alias("ats"))
+    runs = F.expr("inline(transform(ats, (p, i) -> struct(p AS last, greatest(0, p - size + 1, get(ats, if(i < there, -1, i - there)) + 1) AS first)))")
+    ends = F.expr("inline(array(struct(first AS start, 1 AS more, false AS hit), struct(last AS start, -1 AS more, true AS hit)))")
+    ends = shared.select("doc", "part", "size", "item", "item_id", runs).select("doc", "part", "size", "item", "item_id", ends)
+    both = F.sum("more").over(Window.partitionBy("doc", "part", "item").orderBy("start")) + 1  # the run that ends here still counts
+    alike = ends.withColumn("both", both).where(f"hit AND start + size <= (part + 2L) * {reach}")
+    alike = alike.withColumn("similarity", F.col("both") / (2 * F.col("size") - F.col("both"))).where(F.col("similarity") >= similarity - 1e-9)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size")).alias("best")
     found = alike.join(hits.select("doc", "doc_id").distinct(), "doc").groupBy("doc_id", "item_id").agg(best)
     return found.select(

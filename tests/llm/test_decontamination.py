@@ -43,3 +43,19 @@ def test_repeated_and_null_ids_and_empty_tables(spark):
     assert sorted((r.doc_id or 0, r.item_id) for r in got) == [(0, 1), (1, 1)]
     assert find_leaks(table(spark, []), benchmark).count() == 0
     assert find_leaks(table(spark, [leak]), benchmark.limit(0)).count() == 0
+
+
+def test_long_texts_and_items(spark):
+    items = [prose(1, 40), prose(2, 36_000)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [" ".join([items[0]] * 2_000), f"{prose(3, 35_980)} {items[0]} {prose(4, 500)}", f"{prose(5, 30_000)} {items[1]}"]
+    got = find_leaks(table(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.similarity) for r in got) == [(0, 0, 0, 1.0), (1, 0, 35_980, 1.0), (2, 1, 30_000, 1.0)]
+
+
+def test_a_text_of_many_short_items(spark):
+    words = prose(1, 80_000).split()
+    items = [" ".join(words[k:k + 40]) for k in range(0, 80_000, 40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = find_leaks(table(spark, [" ".join(items)]), benchmark).collect()
+    assert sorted((r.item_id, r.start_word, r.similarity) for r in got) == [(k, 40 * k, 1.0) for k in range(2_000)]
