@@ -9,7 +9,10 @@ from pricelake.llm.compression_rules import compression_rules
 from pricelake.llm.decontamination import find_leaks
 from pricelake.llm.languages import identify_languages, learn_profiles
 from pricelake.llm.near_duplicates import near_duplicates
+from pricelake.llm.product_search import top_products
+from pricelake.llm.ranked_search import ranked_search
 from pricelake.llm.repeated_passages import remove_repeated_passages
+from pricelake.llm.resampling import resample
 from pricelake.llm.site_quality import site_quality
 from pricelake.llm.token_counts import token_counts
 from pricelake.llm.token_files import document_positions, read_token_files, write_token_files
@@ -85,3 +88,18 @@ def repeated_passage_removal(spark: SparkSession, base: str) -> DataFrame:
     left = remove_repeated_passages(documents(spark, base).select("doc_id", "text"))
     words = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words).cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and the tenth of the corpus drawn by that."""
+    return resample(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five embeddings with the highest products for every fiftieth one."""
+    return top_products(spark.read.parquet(f"{base}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def documents_for_benchmark_items(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return ranked_search(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"))
