@@ -27,6 +27,9 @@ from pricelake.llm.hashing import blocks, mix, pack, run_hashes
 from pricelake.operators.graph import connected_components
 
 
+HUB_SHARES = 32
+
+
 @dataclass(frozen=True)
 class JoinSettings:
     words: int = 5  # in an n-gram; a shorter text is one n-gram
@@ -117,17 +120,23 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
             return {"a": np.concatenate(a), "b": np.concatenate(b)}
 
         def split(batch: pa.RecordBatch) -> dict[str, object]:
-            text, hub = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            own = _matrix(batch.column(3))
-            same = (own == _matrix(batch.column(4))).mean(1)
-            link, owner = (same >= hub_loose) & (text != hub), np.repeat(np.arange(len(text)), batch.column(2).value_lengths())
-            on = same[owner] < hub_close
-            path, owner = batch.column(2).flatten().to_numpy()[on], owner[on]
+            text, met = batch.column(0).to_numpy(), batch.column(1)
+            own, owner, entries = _matrix(batch.column(2)), np.repeat(np.arange(batch.num_rows), met.value_lengths()), met.flatten()
+            hub, paths = entries.field(0).to_numpy(), entries.field(1)
+            same = (own[owner] == _matrix(entries.field(2))).mean(1)
+            # One link joins a text to a hub; its other hubs are linked to that one, once for all texts that share them.
+            link = np.flatnonzero((same >= hub_loose) & (text[owner] != hub))
+            linked, first = np.unique(owner[link], return_index=True)
+            through = hub[link][first][np.searchsorted(linked, owner[link])]
+            hubs = np.unique(np.stack([through, hub[link]])[:, through != hub[link]], axis=1)
+            a, b = np.concatenate([text[linked], hubs[0]]), np.concatenate([hub[link][first], hubs[1]])
+            on = np.repeat(same < hub_close, paths.value_lengths())
+            path, owner = paths.flatten().to_numpy()[on], np.repeat(owner, paths.value_lengths())[on]
             row, taken = _branches(path.view(np.uint64), own[owner], s.similarity)
             return {
-                "path": np.concatenate([np.zeros(link.sum(), np.int64), taken.view(np.int64)]),
-                "text": np.concatenate([text[link], text[owner[row]]]),
-                "hub": pa.array(np.concatenate([hub[link], np.zeros(len(row), np.int64)]), mask=np.arange(link.sum() + len(row)) >= link.sum()),
+                "path": np.concatenate([np.zeros(len(a), np.int64), taken.view(np.int64)]),
+                "text": np.concatenate([a, text[owner[row]]]),
+                "hub": pa.array(np.concatenate([b, np.zeros(len(row), np.int64)]), mask=np.arange(len(a) + len(row)) >= len(a)),
             }
 
         members, depth, meets = map_batches(texts.select("text", "sketch"), start, "path long, text long"), 1, 1 - np.exp(-1.0)
@@ -143,9 +152,12 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
                 links.append(large.select(F.col("text").alias("a"), F.col("hub").alias("b")).distinct())
                 more = False
             elif more:
+                # The hub of a large group of copies meets them all, so every hub is there once for each share of the texts.
                 hubs = large.select("hub").distinct().join(sketched.select(F.col("text").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+                hubs = hubs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HUB_SHARES - 1))))
                 large = large.groupBy("text", "hub").agg(F.collect_list("path").alias("paths"))  # they may share many buckets
-                large = large.join(sketched, "text").join(hubs, "hub").select("text", "hub", "paths", "sketch", "hub_sketch")
+                large = large.withColumn("share", F.pmod(F.hash("text"), F.lit(HUB_SHARES))).join(hubs, ["hub", "share"])
+                large = large.groupBy("text").agg(F.collect_list(F.struct("hub", "paths", "hub_sketch")).alias("met")).join(sketched, "text")
                 large = stored(map_batches(large, split, "path long, text long, hub long"), "branches")
                 links.append(large.where("hub IS NOT NULL").select(F.col("text").alias("a"), F.col("hub").alias("b")).distinct())
                 members = large.where("hub IS NULL").select("path", "text")
@@ -218,9 +230,9 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(), id
     own = _sketches(rows.select("text", "id", "content"), settings)
     texts = own.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("sketch").alias("sketch"), F.first("short").alias("short"))
     texts = stored(texts, "texts")
-    groups = connected_components(_candidates(texts, settings), "a", "b")
+    groups = stored(connected_components(_candidates(texts, settings), "a", "b"), "groups")
     links = stored(_links(rows, texts, groups, settings), "links")
-    groups = connected_components(links, "text", "other").withColumnRenamed("vertex", "text")
+    groups = stored(connected_components(links, "text", "other"), "classes").withColumnRenamed("vertex", "text")
     counts = links.groupBy("text").agg(F.sum("links").alias("links"))
     classes = texts.select("text", "id", "copies").join(groups, "text", "left").join(counts, "text", "left")
     classes = classes.withColumn("component", F.coalesce("component", "text"))
@@ -247,6 +259,6 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     found = near_duplicates(docs, settings, id_col, text_col)
     firsts = found.where(F.col(id_col).eqNullSafe(F.col("class_id")) & (F.col("text_hash") == F.col("class_hash")))
     firsts = firsts.select(F.col(id_col).alias("_first_id"), F.col("text_hash").alias("_first_text")).distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    kept = hashed.join(firsts, F.col(id_col).eqNullSafe(F.col("_first_id")) & (F.col("_text_hash") == F.col("_first_text")), "left_semi")
-    return kept.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    kept = rows.join(firsts, F.col("id").eqNullSafe(F.col("_first_id")) & (F.col("hash") == F.col("_first_text")), "left_semi")
+    return kept.dropDuplicates(["id", "hash"]).select("row.*")
