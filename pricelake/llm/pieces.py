@@ -61,14 +61,21 @@ class Splitter:
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text without special strings, normalized."""
         own = self.tokenizer.normalizer
-        if _PLAIN.fullmatch(text) and (own is None or unicodedata.is_normalized("NFC", text)):
-            return self.plain.findall(text if own is None else text.lower())
+        if _PLAIN.fullmatch(text):
+            lower = text if own is None else text.lower()
+            if own is None or _PLAIN.fullmatch(lower) and unicodedata.is_normalized("NFC", text):  # some capitals' small letters lie outside
+                return self.plain.findall(lower)
         text = text if own is None else own.normalize_str(text)
         return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
+def merge_piece(tokenizer: Tokenizer, piece: str) -> list[int]:
+    """The ids of one piece by the merges of a byte-level tokenizer."""
+    return [t.id for t in tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(byte_letters()))]
+
+
 class PieceEncoder:
-    """Encodes texts piece by piece with the tokenizer library; ids of pieces are kept for later texts."""
+    """Encodes texts piece by piece with a byte-level tokenizer; ids of pieces are kept for later texts."""
 
     def __init__(self, definition: str, plain: re.Pattern = SPACED, kept: int = 600_000):
         self.tokenizer = load_tokenizer(definition)
@@ -78,8 +85,8 @@ class PieceEncoder:
 
     def learn(self, new: list[str]) -> None:
         """Find the ids of pieces that are not kept yet."""
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._ids[piece] = array("I", found.ids).tobytes()
+        for piece in new:
+            self._ids[piece] = array("I", merge_piece(self.tokenizer, piece)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers in the machine's byte order."""

@@ -10,6 +10,7 @@ has, and where it must end to keep within a budget, are then read off without en
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -21,20 +22,25 @@ from pricelake.llm.batches import map_batches
 from pricelake.llm.pieces import SPACED, Splitter, byte_letters, load_tokenizer, read_tokenizer
 
 KEPT_PIECES = 600_000
+LONGEST_TOKEN = 256  # in characters, or more
 _GAP = re.compile(r"\s{2,}(?=\S)")
 
 
 class PrefixCounter:
-    """Token counts at every prefix, for a byte-level tokenizer; counts of pieces are kept between texts."""
+    """Token counts at every prefix, for a byte-level tokenizer; those of pieces are kept between texts."""
 
     def __init__(self, definition: str):
         self.tokenizer = load_tokenizer(definition)
         self.splitter = Splitter(self.tokenizer, SPACED)
-        self.vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.longest = max(map(len, self.vocabulary))
         self.letters = byte_letters()
+        self._endings: dict = {}  # the vocabulary as a tree read from the last letter; "" leads to the token's id
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            node = self._endings
+            for letter in reversed(token):
+                node = node.setdefault(letter, {})
+            node[""] = number
         self._follows: dict[int, bool] = {}
-        self._totals: dict[str, int] = {}
+        self._counts: dict[str, bytes | array] = {}
 
     def _can_follow(self, before: int, token: int) -> bool:
         """Whether ``token`` can come right after ``before`` in an encoding; -1 stands for its start."""
@@ -47,21 +53,27 @@ class PrefixCounter:
         known = self._follows[(before + 1) << 32 | token] = made == ([before, token] if before >= 0 else [token])
         return known
 
-    def piece(self, piece: str) -> list[int]:
+    def piece(self, piece: str) -> Sequence[int]:
         """Token counts after each character of one piece."""
         if piece in ("'re", "'ve", "'ll"):
-            return [1, 2, len(self.tokenizer.model.tokenize(piece))]  # cut short, these are two pieces
-        count = self._walk(piece.encode())
+            return [1, 2, self._walk(piece)[-1]]  # cut short, these are two pieces
+        count = self._walk(piece)
         return count[1:] if piece.isascii() else [count[k] for k in np.cumsum([len(c.encode()) for c in piece])]
 
-    def _walk(self, piece: bytes) -> list[int]:
-        """Token counts of all prefixes of a piece, by bytes."""
-        shown = "".join(map(self.letters.__getitem__, piece))
-        token_of, follows, longest = self.vocabulary.get, self._follows.get, self.longest
+    def _walk(self, piece: str) -> bytes | array:
+        """Token counts of all prefixes of a piece, by bytes; found once and kept."""
+        known = self._counts.get(piece)
+        if known is not None:
+            return known
+        shown = piece.encode().decode("latin-1").translate(self.letters)
+        endings, follows = self._endings, self._follows.get
         last, count = [-1], [0]
         for end in range(1, len(shown) + 1):
-            for start in range(end - 1, max(-1, end - longest - 1), -1):
-                token = token_of(shown[start:end])
+            node, start = endings, end
+            while True:
+                start -= 1
+                node = node[shown[start]]
+                token = node.get("")
                 if token is not None:
                     before = last[start]
                     fits = follows((before + 1) << 32 | token)
@@ -69,27 +81,19 @@ class PrefixCounter:
                         last.append(token)
                         count.append(count[start] + 1)
                         break
-        return count
-
-    def _total(self, piece: str) -> int:
-        known = self._totals.get(piece)  # it may have come up earlier in the same text
-        if known is None:
-            if len(self._totals) >= KEPT_PIECES:
-                self._totals.clear()
-            known = self._totals[piece] = self._walk(piece.encode())[-1]
-        return known
+        if len(self._counts) >= KEPT_PIECES:
+            self._counts.clear()
+        made = self._counts[piece] = bytes(count) if count[-1] < 128 and len(count) < 256 else array("I", count)
+        return made
+
+    def totals(self, pieces: list[str]) -> list[int]:
+        """Tokens of each piece."""
+        found = list(map(self._counts.get, pieces))
+        return [(self._walk(p) if x is None else x)[-1] for p, x in zip(pieces, found)]
 
     def total(self, text: str) -> int:
         """Tokens of a whole text."""
-        n = 0
-        for k, part in enumerate(self.splitter.segments(text)):
-            if k % 2:
-                n += 1
-            elif part:
-                pieces = self.splitter.pieces(part)
-                found = list(map(self._totals.get, pieces))
-                n += sum(found) if None not in found else sum(self._total(p) if x is None else x for p, x in zip(pieces, found))
-        return n
+        return sum(1 if k % 2 else sum(self.totals(self.splitter.pieces(part))) for k, part in enumerate(self.splitter.segments(text)))
 
     def prefixes(self, text: str) -> np.ndarray:
         """Tokens of ``text[:k]`` for every k from 0 to the length."""
@@ -108,19 +112,37 @@ class PrefixCounter:
             counts += [base + x for x in own]
             base += own[-1]
         for gap in _GAP.finditer(text):  # a text that ends in several spaces has them in one piece
-            counts[gap.end()] = counts[gap.start()] + self._walk(gap[0].encode())[-1]
+            counts[gap.end()] = counts[gap.start()] + self._walk(gap[0])[-1]
         return np.array(counts)
 
-    def cut(self, text: str, budget: int) -> int:
-        """Length in characters of the longest prefix with at most ``budget`` tokens."""
+    def _cut(self, text: str, budget: int) -> int:
+        """Where a text with special strings must end, from the prefixes of as much of it as the budget needs."""
         reach = 16 * (budget + 1)
         while True:
             counts = self.prefixes(text[:reach])
-            fits = int(np.flatnonzero(counts <= budget)[-1])
-            if reach >= len(text) or counts[-1] > budget + self.longest:
-                return fits
+            if reach >= len(text) or counts[-1] > budget + LONGEST_TOKEN:
+                return int(np.flatnonzero(counts <= budget)[-1])
             reach *= 2
 
+    def total_and_cuts(self, text: str, budgets: Sequence[int]) -> tuple[int, list[int]]:
+        """Tokens of a text, and for each budget the length in characters of its longest prefix with as many tokens or fewer."""
+        if len(self.splitter.segments(text)) > 1:
+            return self.total(text), [self._cut(text, b) for b in budgets]
+        pieces = self.splitter.pieces(text)
+        own = self.totals(pieces)
+        total, cuts = sum(own), []
+        for budget in budgets:
+            if total <= budget:
+                cuts.append(len(text))
+                continue
+            # The prefix ends in the first piece that passes the budget, or after a gap that this piece or the one before is part of.
+            passing = int(np.searchsorted(np.cumsum(own), budget, "right"))
+            first = max(0, passing - 1)
+            start = sum(map(len, pieces[:first]))
+            near = self.prefixes("".join(pieces[first:passing + 2])) + sum(own[:first])
+            cuts.append(start + int(np.flatnonzero(near <= budget)[-1]))
+        return total, cuts
+
 
 @lru_cache(maxsize=2)
 def _counter(definition: str) -> PrefixCounter:
@@ -140,12 +162,12 @@ def token_counts(docs: DataFrame, budgets: Sequence[int] = (), tokenizer: str =
     def count(batch: pa.RecordBatch) -> dict[str, object]:
         counter = _counter(definition.value)
         texts = [t or "" for t in batch.column(1).to_pylist()]
-        totals = [counter.total(t) for t in texts]
+        totals, cuts = zip(*[counter.total_and_cuts(t, budgets) for t in texts])
         return {
             id_col: batch.column(0),
             "n_bytes": pa.array([len(t.encode()) for t in texts], pa.int64()),
             "n_tokens": pa.array(totals, pa.int64()),
-            **{f"chars_{b}": pa.array([len(t) if n <= b else counter.cut(t, b) for t, n in zip(texts, totals)], pa.int64()) for b in budgets},
+            **{f"chars_{b}": pa.array([own[k] for own in cuts], pa.int64()) for k, b in enumerate(budgets)},
         }
 
     kind = docs.schema[id_col].dataType.simpleString()

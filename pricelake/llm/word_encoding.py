@@ -11,25 +11,24 @@ from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import TYPE_CHECKING
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelake.llm.batches import map_batches, small_batches
+from pricelake.llm.batches import map_batches, small_batches, stored
 from pricelake.llm.lexicon import Lexicon, build_lexicon, share_file
-from pricelake.llm.pieces import WORDS, PieceEncoder, Splitter, byte_letters, load_tokenizer, read_tokenizer
-
-if TYPE_CHECKING:
-    from tokenizers import Tokenizer
+from pricelake.llm.pieces import WORDS, PieceEncoder, Splitter, load_tokenizer, merge_piece, read_tokenizer
 
 KEPT_WORDS = 200_000
 
 
 def frequent_words(docs: DataFrame, definition: str, n: int, text_col: str = "text") -> list[str]:
-    """The ``n`` most frequent pieces of all texts, ties in order of the pieces."""
+    """The most frequent pieces of all texts: ``n`` or fewer, as those that tie across the limit are left out.
+
+    How many pieces occur how often tells where the limit lies, so that only the chosen ones reach the driver.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +48,10 @@ def frequent_words(docs: DataFrame, definition: str, n: int, text_col: str = "te
         yield flush()
 
     small_batches(docs.sparkSession)
-    counted = docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(n).collect()]
+    counted = stored(docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    levels = counted.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = levels.where(F.col("so_far") <= n).agg(F.min("n")).first()[0]
+    return [] if least is None else [r.word for r in counted.where(F.col("n") >= least).select("word").collect()]
 
 
 class WordEncoder(PieceEncoder):
@@ -59,12 +60,11 @@ class WordEncoder(PieceEncoder):
     def __init__(self, definition: str, lexicon: str):
         super().__init__(definition, WORDS)
         self.lexicon = Lexicon(lexicon)
-        self.letters = byte_letters()
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
     def learn(self, new: list[str]) -> None:
         for word, number in zip(new, self.lexicon.find([w.encode() for w in new]).tolist()):
-            ids = merge_word(self.tokenizer, self.letters, word) if number < 0 else self.lexicon.ids_of(number).tolist()
+            ids = merge_piece(self.tokenizer, word) if number < 0 else self.lexicon.ids_of(number).tolist()
             self._ids[word] = array("I", ids).tobytes()
 
     def decode(self, ids: bytes) -> str:
@@ -75,11 +75,6 @@ class WordEncoder(PieceEncoder):
         return " ".join(map(self.tokens.__getitem__, numbers))
 
 
-def merge_word(tokenizer: Tokenizer, letters: dict[int, str], word: str) -> list[int]:
-    """The ids of one word by the tokenizer's merges."""
-    return [t.id for t in tokenizer.model.tokenize("".join(map(letters.__getitem__, word.encode())))]
-
-
 @lru_cache(maxsize=2)
 def _encoder(definition: str, lexicon: str) -> WordEncoder:
     return WordEncoder(definition, lexicon)
@@ -95,9 +90,9 @@ def encode_documents(docs: DataFrame, lexicon_words: int = 50_000, tokenizer: st
     on; other columns are ignored. The words are counted when this is called.
     """
     definition = read_tokenizer(tokenizer, folder)
-    spark, letters, own = docs.sparkSession, byte_letters(), load_tokenizer(definition)
+    spark, own = docs.sparkSession, load_tokenizer(definition)
     words = frequent_words(docs, definition, lexicon_words, text_col)
-    file = share_file(spark, build_lexicon((w.encode(), merge_word(own, letters, w)) for w in words), "words")
+    file = share_file(spark, build_lexicon((w.encode(), merge_piece(own, w)) for w in words), "words")
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(batch: pa.RecordBatch) -> dict[str, object]:

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 from pricelake.llm.pieces import SPACED, WORDS, Splitter, load_tokenizer, read_tokenizer
@@ -38,3 +39,19 @@ def test_plain_patterns_cut_as_the_library(name, plain):
         own = library.normalizer.normalize_str(text) if library.normalizer else text
         if "<|" not in text:
             assert Splitter(library, plain).pieces(text) == [own[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(own)]
+
+
+def test_every_capital_is_cut_as_the_library_does():
+    library = load_tokenizer(read_tokenizer("word_bpe_49k.json"))
+    for letter in map(chr, range(0x41, 0x250)):
+        own = library.normalizer.normalize_str(f"a{letter}b {letter}1")
+        assert Splitter(library, WORDS).pieces(f"a{letter}b {letter}1") == [own[a:b] for _, (a, b) in library.pre_tokenizer.pre_tokenize_str(own)]
+
+
+@pytest.mark.parametrize("budget", [1, 2, 3, 7, 20, 64])
+def test_cuts_equal_the_last_prefix_within_the_budget(definition, budget):
+    counter = PrefixCounter(definition)
+    gaps = ["a    b     c\n\n\n\n d      e" * 3, "'re 've  'll   x" * 4, "    ", "x     " * 9, "naïve   façade … 日本語    テ"]
+    for text in [*TEXTS, *gaps, *(prose(k, 30) for k in range(20))]:
+        counts = counter.prefixes(text)
+        assert counter.total_and_cuts(text, [budget]) == (counts[-1], [np.flatnonzero(counts <= budget)[-1]]), text
