@@ -67,9 +67,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, similarity: fl
 
     Similarity is that of the multisets of word n-grams: shared ones by all ones. Returns one row for each
     document and item with a match: both ids, ``start_word`` and ``n_words`` of the best passage (the first
-    of equals that start with an n-gram of the item) and its ``similarity``. What a short text lacks of an
+    of equals that start with an n-gram of the item), its ``similarity`` and ``text_hash``, the ``xxhash64`` of the
+    document's text. What a short text lacks of an
     item's length counts as different. Case, punctuation and spacing do not matter. Null texts and items of
-    fewer than ``n`` words match nothing; rows that repeat an id are searched one by one and reported once.
+    fewer than ``n`` words match nothing; rows that repeat an id are searched one by one.
     """
     items = _grams(benchmark.select(F.xxhash64(item_col, item_text_col).alias("item"), F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")), "item_text", n)
     items = stored(items.distinct(), "items")
@@ -77,7 +78,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, similarity: fl
     if known.count() <= BROADCAST_GRAMS:
         known = F.broadcast(known)
 
-    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("doc_text"))
+    rows = docs.select(F.xxhash64(id_col, text_col).alias("doc"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("doc_text"))
     hits = stored(_grams(rows, "doc_text", n).join(known, "gram").distinct(), "hits")
 
     longest = items.groupBy("item").count().agg(F.max("count")).first()[0] or 1
@@ -125,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 5, similarity: fl
     alike = ends.withColumn("both", both).where(f"hit AND start + size <= (part + 2L) * {reach}")
     alike = alike.withColumn("similarity", F.col("both") / (2 * F.col("size") - F.col("both"))).where(F.col("similarity") >= similarity - 1e-9)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size")).alias("best")
-    found = alike.join(hits.select("doc", "doc_id").distinct(), "doc").groupBy("doc_id", "item_id").agg(best)
+    found = alike.join(hits.select("doc", "doc_id", "text_hash").distinct(), "doc").groupBy("doc_id", "text_hash", "item_id").agg(best)
     return found.select(
-        F.col("doc_id").alias(id_col), F.col("item_id").alias(item_col), (-F.col("best.back")).alias("start_word"), (F.col("best.size") + n - 1).alias("n_words"), F.col("best.similarity").alias("similarity")
+        F.col("doc_id").alias(id_col), F.col("item_id").alias(item_col), (-F.col("best.back")).alias("start_word"), (F.col("best.size") + n - 1).alias("n_words"), F.col("best.similarity").alias("similarity"), "text_hash"
     )

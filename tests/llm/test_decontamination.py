@@ -40,7 +40,7 @@ def test_repeated_and_null_ids_and_empty_tables(spark):
     leak = prose(1, 30)
     benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
     got = find_leaks(table(spark, [leak, leak, "x " + leak, leak, None], [1, 1, 1, None, 2]), benchmark).collect()
-    assert sorted((r.doc_id or 0, r.item_id) for r in got) == [(0, 1), (1, 1)]
+    assert sorted((r.doc_id or 0, r.item_id) for r in got) == [(0, 1), (1, 1), (1, 1)]
     assert find_leaks(table(spark, []), benchmark).count() == 0
     assert find_leaks(table(spark, [leak]), benchmark.limit(0)).count() == 0
 
