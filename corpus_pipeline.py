@@ -17,10 +17,14 @@ from pricelake.llm.word_encoding import encode_documents
 from pricelake.session import work_dir
 
 
+def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """Every row as one value ``row``, with some columns beside it, so that no added name clashes with one of its own."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that are too short, mostly repeats, or compress unlike prose."""
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"))
-    return compression_rules(whole, "row").where("kept").select("row.*")
+    return compression_rules(_whole_rows(docs, "text"), "row").where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -30,15 +34,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut runs of 35 words that occur elsewhere out of the texts; drop documents of which nothing is left."""
-    cut = remove_repeated_passages(docs, names=("_kept", "_words", "_removed")).where("_words > _removed")
-    changed = {"text": F.col("_kept")} | ({"n_chars": F.length("_kept").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return cut.withColumns(changed).select(*[F.col(f"`{c}`") for c in docs.columns])
+    cut = remove_repeated_passages(_whole_rows(docs, "doc_id", "text")).where("n_words > n_removed")
+    changed = {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{base}/benchmark.parquet")).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_leaked")), "left_anti")
+    """Drop documents that hold a passage of a benchmark item; others with the same id or without one stay."""
+    leaks = find_leaks(docs, spark.read.parquet(f"{base}/benchmark.parquet")).select(F.col("doc_id").alias("leaked"), "text_hash").distinct()
+    rows = _whole_rows(docs, "doc_id", F.xxhash64("text").alias("hash"))
+    return rows.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")) & (F.col("hash") == F.col("text_hash")), "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
