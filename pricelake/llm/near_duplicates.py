@@ -4,7 +4,7 @@ Each text is stood for by a sketch of MinHash values, which agree in two texts a
 sets overlap. A run sends a text down every branch whose value, hashed together with the branch taken so
 far, falls below a bound; the bound is such that two texts at the threshold share one branch at each
 split on average. Texts that share a small bucket are compared with each other. A large bucket is
-compared with one of its members, which catches groups of copies of any size, and the texts that are
+compared with a central one of its members, which catches groups of copies of any size, and the texts that are
 not very close to it are split again. Runs are repeated until a pair at the threshold has met with
 the wanted probability at the depth that was reached.
 
@@ -27,7 +27,8 @@ from pricelake.llm.hashing import blocks, mix, pack, run_hashes
 from pricelake.operators.graph import connected_components
 
 
-HUB_SHARES = 32
+HUB_CHOICES = 12  # members of a large bucket of which one becomes its hub
+HUB_SHARES = 32  # parts in which the texts that meet one hub are dealt out
 
 
 @dataclass(frozen=True)
@@ -92,6 +93,24 @@ def _groups(close: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _central_members(buckets: DataFrame, sketched: DataFrame) -> DataFrame:
+    """(path, hub, hub_sketch): of some members of every bucket of (path, text), the one most like the others."""
+    some = F.array_distinct(F.array(*[F.min_by("text", F.xxhash64("text", F.lit(k))) for k in range(HUB_CHOICES)]))
+    some = buckets.groupBy("path").agg(some.alias("texts")).select("path", F.explode("texts").alias("text")).join(sketched, "text")
+    some = some.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("text", "sketch"))).alias("members"))
+
+    def choose(batch: pa.RecordBatch) -> dict[str, object]:
+        hubs, sketches = [], []
+        for members in batch.column(1):
+            own = _matrix(members.values.field(1))
+            best = int((own[:, None] == own[None]).mean(2).sum(1).argmax())
+            hubs.append(members.values.field(0)[best].as_py())
+            sketches.append(own[best])
+        return {"path": batch.column(0), "hub": pa.array(hubs, pa.int64()), "hub_sketch": pack(sketches)}
+
+    return map_batches(some, choose, "path long, hub long, hub_sketch binary")
+
+
 def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
     """(a, b): links that join all texts that may be similar, directly or over others."""
     # Jaccard distances add up: a text similar to one that is this close to a hub is linked to the hub itself.
@@ -153,8 +172,9 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
                 more = False
             elif more:
                 # The hub of a large group of copies meets them all, so every hub is there once for each share of the texts.
-                hubs = large.select("hub").distinct().join(sketched.select(F.col("text").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
-                hubs = hubs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HUB_SHARES - 1))))
+                central = stored(_central_members(large, sketched), "hubs")
+                large = large.drop("hub").join(central.select("path", "hub"), "path")
+                hubs = central.dropDuplicates(["hub"]).drop("path").withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HUB_SHARES - 1))))
                 large = large.groupBy("text", "hub").agg(F.collect_list("path").alias("paths"))  # they may share many buckets
                 large = large.withColumn("share", F.pmod(F.hash("text"), F.lit(HUB_SHARES))).join(hubs, ["hub", "share"])
                 large = large.groupBy("text").agg(F.collect_list(F.struct("hub", "paths", "hub_sketch")).alias("met")).join(sketched, "text")
