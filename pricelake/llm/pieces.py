@@ -74,6 +74,18 @@ def merge_piece(tokenizer: Tokenizer, piece: str) -> list[int]:
     return [t.id for t in tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(byte_letters()))]
 
 
+class PieceIds(dict):
+    """The ids of pieces as bytes; those of a new piece are found when it is first looked up."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> bytes:
+        made = self[piece] = array("I", merge_piece(self.tokenizer, piece)).tobytes()
+        return made
+
+
 class PieceEncoder:
     """Encodes texts piece by piece with a byte-level tokenizer; ids of pieces are kept for later texts."""
 
@@ -81,19 +93,17 @@ class PieceEncoder:
         self.tokenizer = load_tokenizer(definition)
         self.splitter = Splitter(self.tokenizer, plain)
         self.kept = kept
-        self._ids: dict[str, bytes] = {}
+        self._ids = PieceIds(self.tokenizer)
 
-    def learn(self, new: list[str]) -> None:
-        """Find the ids of pieces that are not kept yet."""
-        for piece in new:
-            self._ids[piece] = array("I", merge_piece(self.tokenizer, piece)).tobytes()
+    def prepare(self, texts: list[list]) -> None:
+        """Called with the pieces of some texts before they are encoded."""
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers in the machine's byte order."""
         if len(self._ids) > self.kept:
             self._ids.clear()
         parts = [[p if k % 2 else self.splitter.pieces(p) for k, p in enumerate(self.splitter.segments(t))] for t in texts]
-        self.learn(list({p for own in parts for part in own[::2] for p in part} - self._ids.keys()))
+        self.prepare(parts)
         known, special = self._ids.__getitem__, self.splitter.special
         return [b"".join(array("I", [special[p]]).tobytes() if k % 2 else b"".join(map(known, p)) for k, p in enumerate(own)) for own in parts]
 

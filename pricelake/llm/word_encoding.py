@@ -62,10 +62,11 @@ class WordEncoder(PieceEncoder):
         self.lexicon = Lexicon(lexicon)
         self.tokens = {i: t for t, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
-    def learn(self, new: list[str]) -> None:
+    def prepare(self, texts: list[list]) -> None:
+        new = list({p for own in texts for part in own[::2] for p in part} - self._ids.keys())
         for word, number in zip(new, self.lexicon.find([w.encode() for w in new]).tolist()):
-            ids = merge_piece(self.tokenizer, word) if number < 0 else self.lexicon.ids_of(number).tolist()
-            self._ids[word] = array("I", ids).tobytes()
+            if number >= 0:
+                self._ids[word] = array("I", self.lexicon.ids_of(number).tolist()).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The text that the tokenizer's decoder makes of ids, special tokens included."""
