@@ -82,6 +82,26 @@ def scd2(
     )
 
 
+def splice(stored: DataFrame, changes: DataFrame, since: DataFrame, keys: Sequence[str], sequence_by: str, columns: Sequence[str]) -> DataFrame:
+    """Work change rows into a stored history: the versions that this adds, changes or takes away.
+
+    ``since`` has one row for each key of ``changes``: ``since``, its first new sequence value, and ``whole``,
+    whether ``changes`` holds all of the key's rows, which then replace its stored versions. Only versions in effect
+    at that value or later are read and built again; earlier ones cannot change. Returns the keys, the version's
+    start, and the version ``before`` and ``after`` as structs of ``columns``, start and end, one of them NULL if the
+    version is only there on one side. Versions that stay as they are are left out.
+    """
+    keys = list(keys)
+    recent = stored.join(since, keys).where(F.col("whole") | F.col(END).isNull() | (F.col(END) > F.col("since")))
+    recent = recent.select(*columns, START, END, "whole").checkpoint()
+    rows = changes.select(*columns).unionByName(recent.where(~F.col("whole")).select(*columns))
+    version = F.struct(*columns, START, END)
+    after = scd2(rows, keys, sequence_by, columns).select(*keys, START, version.alias("after"))
+    before = recent.select(*keys, START, version.alias("before"))
+    both = before.join(after, [*keys, START], "full_outer")
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))
+
+
 def in_effect_at(history: DataFrame, instant: Column) -> Column:
     """Predicate: the version is in effect at ``instant``."""
     return (F.col(START) <= instant) & (F.col(END).isNull() | (instant < F.col(END)))
