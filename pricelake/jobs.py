@@ -326,3 +326,58 @@ def incremental_refresh(
     for cut in cutoffs:
         run(spark, inputs, root, until=cut)
     return run(spark, inputs, root)
+
+
+def _after_runs(spark: SparkSession, base: str, cutoffs, report, table: str, root: str | None) -> DataFrame:
+    """Apply the landed files in runs split at ``cutoffs``, then the rest, and return what ``report`` stored."""
+    from pricelake.plans.lake import Lake
+    from pricelake.plans.pipeline import read_inputs
+    from pricelake.plans.refresh import incremental_refresh as run
+    from pricelake.session import work_dir
+
+    inputs, root = read_inputs(spark, base), root or work_dir(spark, "runs")
+    for cut in (*cutoffs, None):
+        run(spark, inputs, root, until=cut, reports=[report])
+    return Lake(spark, root).read(table)
+
+
+def latest_price_change_feed(
+    spark: SparkSession, base: str, cutoffs=("2026-02-15 00:00:00", "2026-02-16 00:00:00", "2026-02-17 00:00:00"), root: str | None = None
+) -> DataFrame:
+    """After each run, the latest prices that it added, changed or removed."""
+    from pricelake.plans.run_reports import PRICE_CHANGES, price_changes
+
+    return _after_runs(spark, base, cutoffs, price_changes, PRICE_CHANGES, root)
+
+
+def dashboard_metrics_by_run(spark: SparkSession, base: str, cutoffs=DEFAULT_WAVE_CUTOFFS, root: str | None = None) -> DataFrame:
+    """The dashboard's counts and median prices after each run, answered from the stored gold tables."""
+    from pricelake.plans.run_reports import DASHBOARD, dashboard_figures
+
+    return _after_runs(spark, base, cutoffs, dashboard_figures, DASHBOARD, root)
+
+
+def refresh_run_log(spark: SparkSession, base: str, cutoffs=DEFAULT_WAVE_CUTOFFS, root: str | None = None) -> DataFrame:
+    """What each run read, added, set aside and dropped."""
+    from pricelake.plans.run_reports import RUN_LOG, run_log
+
+    return _after_runs(spark, base, cutoffs, run_log, RUN_LOG, root)
+
+
+def hot_station_share(spark: SparkSession, base: str) -> DataFrame:
+    """The share of bronze rows and history versions that each station holds."""
+    return quality.hot_station_share(layers(spark, base))
+
+
+def delisted_open_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Open stations that the feed stopped listing, with the station that took their source id."""
+    return quality.delisted_open_stations(layers(spark, base))
+
+
+def price_history_compaction(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The price history with neighbouring versions of equal price made one, stored as a table of its own."""
+    from pricelake.session import work_dir
+
+    path = f"{root or work_dir(spark, 'compact-prices')}/price_intervals"
+    timeseries.price_intervals(layers(spark, base).prices).write.parquet(path)
+    return spark.read.parquet(path)

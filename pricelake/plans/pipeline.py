@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelake.plans import bronze, gold, silver
+from pricelake.plans.lake import Lake
 
 
 @dataclass(frozen=True)
@@ -123,3 +124,20 @@ class Layers:
     @cached_property
     def latest_prices(self) -> DataFrame:
         return gold.latest_prices(self.prices)
+
+
+def _stored(table: str) -> property:
+    return property(lambda self: self.lake.read(table))
+
+
+class StoredLayers(Layers):
+    """The pipeline's tables as a refresh stored them; what is not stored is derived from those that are."""
+
+    def __init__(self, lake: Lake):
+        self.lake, self.materialize = lake, False
+
+    bronze_prices, bronze_postcodes, bronze_fuel_types = map(_stored, ("bronze.prices_raw", "bronze.postcodes", "bronze.fuel_types"))
+    cdc_data, forecourts, prices = map(_stored, ("silver.cdc_data", "silver.forecourts", "silver.prices"))
+    silver_postcodes, silver_fuel_types = map(_stored, ("silver.postcodes", "silver.fuel_types"))
+    gold_postcodes, gold_fuel_types, active_forecourts = map(_stored, ("gold.postcodes", "gold.fuel_types", "gold.active_forecourts"))
+    latest_original_prices, latest_prices = map(_stored, ("gold.latest_original_prices", "gold.latest_prices"))

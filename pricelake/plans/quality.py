@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelake.functions import outrageous, unreadable
+from pricelake.functions import clean_postcode, outrageous, unreadable
 from pricelake.operators.history import END, START, previous_in_key
 from pricelake.operators.reshape import unpivot_groups
 from pricelake.plans import silver
@@ -149,3 +149,34 @@ def postcode_reload_changes(silver_postcodes: DataFrame) -> DataFrame:
         F.col("new.c.latitude").alias("new_latitude"),
         F.col("new.c.longitude").alias("new_longitude"),
     )
+
+
+def hot_station_share(layers: Layers) -> DataFrame:
+    """For every station of the bronze table: its rows there and in both histories, and their shares of each table."""
+    tables = {"bronze_rows": layers.prepared_cdc, "station_versions": layers.cdc_data, "price_versions": layers.prices}
+    counts = [t.groupBy("forecourt_id").agg(F.count("*").alias(c)) for c, t in tables.items()]
+    held = reduce(lambda a, b: a.join(b, "forecourt_id", "left"), counts).fillna(0)
+    share = {"bronze_rows": "bronze_share", "station_versions": "station_version_share", "price_versions": "price_version_share"}
+    columns = [x for c, t in tables.items() for x in (F.col(c), F.try_divide(F.col(c), F.lit(t.count())).alias(share[c]))]
+    return held.select("forecourt_id", *columns)
+
+
+def delisted_open_stations(layers: Layers, days: int = 7) -> DataFrame:
+    """Open stations last listed more than ``days`` days before the newest file, and their successors.
+
+    A live station is listed again every day. A successor shares a source id with the station and was listed later;
+    of several, the one listed last, then the least id.
+    """
+    feed = layers.inputs.price_feed
+    listed = feed.groupBy("node_id", "trading_name", "location_postcode").agg(F.max("file_landed_at").alias("listed_at"))
+    keys = silver.station_key(clean_postcode("location_postcode"), F.col("trading_name"))
+    listed = listed.select("node_id", keys.alias("forecourt_id"), "listed_at")
+    last = listed.groupBy("forecourt_id").agg(F.max("listed_at").alias("last_listed_at"))
+    newest = last.agg(F.max("last_listed_at")).first()[0]
+    gone = layers.active_forecourts.join(last, "forecourt_id").where(F.col("last_listed_at") < F.lit(newest) - F.make_dt_interval(F.lit(days)))
+    gone = gone.select("forecourt_id", "trading_name", "postcode", "last_listed_at")
+    ids = listed.select("node_id", "forecourt_id").distinct()
+    others = ids.join(last, "forecourt_id").select("node_id", F.col("forecourt_id").alias("other_id"), F.col("last_listed_at").alias("other_listed_at"))
+    later = gone.join(ids, "forecourt_id").join(others, "node_id").where("other_id <> forecourt_id AND other_listed_at > last_listed_at")
+    successors = later.groupBy("forecourt_id").agg(F.min(F.struct((-F.unix_micros("other_listed_at")).alias("order"), "other_id")).alias("next"))
+    return gone.join(successors, "forecourt_id", "left").select(*gone.columns, F.col("next.other_id").alias("successor_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelake.operators.history import END, START, as_of, previous_in_key
@@ -210,3 +210,24 @@ __all__ = [
     "station_as_of", "station_attribute_changes", "unpivot_groups", "weekly_closure_counts",
     "weekly_time_weighted_price",
 ]
+
+
+def price_intervals(prices: DataFrame) -> DataFrame:
+    """One row for each run of neighbouring versions with equal price: when it held, and how many versions it joins.
+
+    A running count of price changes numbers the runs; like the history itself, it is built inside days and carried
+    over them, so that no station's whole history meets in one task.
+    """
+    changed = F.when(F.col("has_previous") & F.col("price").eqNullSafe(F.col("prev_price")), 0).otherwise(1)
+    versions = previous_in_key(prices.select(*PRICE_KEYS, START, END, "price"), PRICE_KEYS, ["price"])
+    versions = versions.withColumn("changed", changed).withColumn("day", F.date_trunc("day", START))
+    inside = F.sum("changed").over(Window.partitionBy(*PRICE_KEYS, "day").orderBy(START))
+    days = versions.groupBy(*PRICE_KEYS, "day").agg(F.sum("changed").alias("changes"))
+    earlier = F.sum("changes").over(Window.partitionBy(*PRICE_KEYS).orderBy("day")) - F.col("changes")
+    numbered = versions.withColumn("inside", inside).join(days.select(*PRICE_KEYS, "day", earlier.alias("earlier")), [*PRICE_KEYS, "day"])
+    return numbered.groupBy(*PRICE_KEYS, (F.col("earlier") + F.col("inside")).alias("run")).agg(
+        F.min(START).alias("valid_from"),
+        F.when(F.count_if(F.col(END).isNull()) == 0, F.max(END)).alias("valid_to"),
+        F.first("price").alias("price"),
+        F.count("*").alias("versions"),
+    ).drop("run")

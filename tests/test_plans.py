@@ -6,7 +6,7 @@ from pricelake import jobs
 
 JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))]
 SKIP = {"layers", "full_refresh", "incremental_refresh", "run_metric_query", "station_identity_resolution",
-        "DataFrame", "SparkSession", "Layers", "apply_job_conf"}
+        "latest_price_change_feed", "dashboard_metrics_by_run", "refresh_run_log", "DataFrame", "SparkSession", "Layers", "apply_job_conf"}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - SKIP))
