@@ -24,10 +24,10 @@ from pricelake.llm.pieces import WORDS, PieceEncoder, Splitter, load_tokenizer,
 KEPT_WORDS = 200_000
 
 
-def frequent_words(docs: DataFrame, definition: str, n: int, text_col: str = "text") -> list[str]:
+def frequent_words(docs: DataFrame, definition: str, n: int, text_col: str = "text") -> DataFrame:
     """The most frequent pieces of all texts: ``n`` or fewer, as those that tie across the limit are left out.
 
-    How many pieces occur how often tells where the limit lies, so that only the chosen ones reach the driver.
+    How many pieces occur how often tells where the limit lies, so that no sorted list of all pieces is needed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -51,7 +51,20 @@ def frequent_words(docs: DataFrame, definition: str, n: int, text_col: str = "te
     counted = stored(docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     levels = counted.groupBy("n").agg(F.count("*").alias("words")).withColumn("so_far", F.sum("words").over(Window.orderBy(F.desc("n"))))
     least = levels.where(F.col("so_far") <= n).agg(F.min("n")).first()[0]
-    return [] if least is None else [r.word for r in counted.where(F.col("n") >= least).select("word").collect()]
+    return counted.where(F.col("n") >= F.lit(least)).select("word")
+
+
+def compile_lexicon(words: DataFrame, definition: str) -> bytes:
+    """The lexicon file of a bounded number of words, made in one task to keep the driver free of it."""
+    shared = words.sparkSession.sparkContext.broadcast(definition)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(shared.value)
+        entries = ((w.encode(), merge_piece(tokenizer, w)) for batch in batches for w in batch.column(0).to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([build_lexicon(entries)], pa.binary())], ["lexicon"])
+
+    made = words.repartition(1).mapInArrow(build, "lexicon binary").collect()
+    return bytes(made[0][0]) if made else build_lexicon([])
 
 
 class WordEncoder(PieceEncoder):
@@ -91,9 +104,8 @@ def encode_documents(docs: DataFrame, lexicon_words: int = 50_000, tokenizer: st
     on; other columns are ignored. The words are counted when this is called.
     """
     definition = read_tokenizer(tokenizer, folder)
-    spark, own = docs.sparkSession, load_tokenizer(definition)
-    words = frequent_words(docs, definition, lexicon_words, text_col)
-    file = share_file(spark, build_lexicon((w.encode(), merge_piece(own, w)) for w in words), "words")
+    spark = docs.sparkSession
+    file = share_file(spark, compile_lexicon(frequent_words(docs, definition, lexicon_words, text_col), definition), "words")
     shared = spark.sparkContext.broadcast(definition)
 
     def encode(batch: pa.RecordBatch) -> dict[str, object]:
