@@ -4,8 +4,8 @@ Each text is stood for by a sketch of MinHash values, which agree in two texts a
 sets overlap. A run sends a text down every branch whose value, hashed together with the branch taken so
 far, falls below a bound; the bound is such that two texts at the threshold share one branch at each
 split on average. Texts that share a small bucket are compared with each other. A large bucket is
-compared with one of its members, which catches groups of copies of any size, and the texts that are
-not very close to it are split again. Runs are repeated until a pair at the threshold has met with
+compared with its hub, the sketch that most of its closest members agree on, which catches groups of
+copies of any size, and the texts that are not very close to it are split again. Runs are repeated until a pair at the threshold has met with
 the wanted probability at the depth that was reached.
 
 Pairs that look close by their sketches only choose which texts are brought together; links come from an
@@ -92,8 +92,18 @@ def _groups(close: np.ndarray) -> np.ndarray:
         label = new
 
 
+def _agreed(sketches: np.ndarray, close: float) -> np.ndarray:
+    """The most frequent value at each place, among the rows close to the row that has most of them."""
+    alike = (sketches[:, None] == sketches[None]).mean(2) >= close
+    own = sketches[alike[alike.sum(1).argmax()]]
+    return np.array([np.bincount(x).argmax() for x in own.T], np.uint8)
+
+
 def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
-    """(a, b): links that join all texts that may be similar, directly or over others."""
+    """(a, b): links that join all texts that may be similar, directly or over others; hubs have hashes of their own.
+
+    Copies of one text agree on nearly the same sketch in every bucket, so most of them have one hub in all runs.
+    """
     # Jaccard distances add up: a text similar to one that is this close to a hub is linked to the hub itself.
     loose, hub_close, hub_loose = s.similarity - 0.2, s.similarity - 0.1, s.similarity - 0.45
     sketched = texts.select("text", F.col("short").alias("sketch"))
@@ -119,13 +129,17 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
                 b.append(text[label[other]])
             return {"a": np.concatenate(a), "b": np.concatenate(b)}
 
+        def centre(batch: pa.RecordBatch) -> dict[str, object]:
+            sketches = [_agreed(_matrix(members.values.field(1)), hub_loose) for members in batch.column(1)]
+            return {"path": batch.column(0), "hub_sketch": pack(sketches)}
+
         def split(batch: pa.RecordBatch) -> dict[str, object]:
             text, met = batch.column(0).to_numpy(), batch.column(1)
             own, owner, entries = _matrix(batch.column(2)), np.repeat(np.arange(batch.num_rows), met.value_lengths()), met.flatten()
             hub, paths = entries.field(0).to_numpy(), entries.field(1)
             same = (own[owner] == _matrix(entries.field(2))).mean(1)
             # One link joins a text to a hub; its other hubs are linked to that one, once for all texts that share them.
-            link = np.flatnonzero((same >= hub_loose) & (text[owner] != hub))
+            link = np.flatnonzero(same >= hub_loose)
             linked, first = np.unique(owner[link], return_index=True)
             through = hub[link][first][np.searchsorted(linked, owner[link])]
             hubs = np.unique(np.stack([through, hub[link]])[:, through != hub[link]], axis=1)
@@ -141,7 +155,7 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
 
         members, depth, meets = map_batches(texts.select("text", "sketch"), start, "path long, text long"), 1, 1 - np.exp(-1.0)
         while True:
-            sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.min("text").alias("hub")).where("n > 1")
+            sizes = members.groupBy("path").agg(F.count("*").alias("n")).where("n > 1")
             shared = stored(members.join(sizes, "path"), "buckets")
             small = shared.where(F.col("n") <= s.small).join(sketched, "text")
             small = small.groupBy("path").agg(F.collect_list(F.struct("text", "sketch")).alias("members")).select("members")
@@ -149,11 +163,15 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
             large = shared.where(F.col("n") > s.small)
             more = not large.isEmpty()
             if more and depth > s.depth:
-                links.append(large.select(F.col("text").alias("a"), F.col("hub").alias("b")).distinct())
+                links.append(large.select(F.col("text").alias("a"), F.col("path").alias("b")))
                 more = False
             elif more:
+                few = large.where(F.pmod(F.xxhash64("path", "text"), "n") < s.small).join(sketched, "text")  # about as many from every bucket
+                few = few.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("text", "sketch"))).alias("members"))
+                centres = stored(map_batches(few, centre, "path long, hub_sketch binary").withColumn("hub", F.xxhash64("hub_sketch")), "hubs")
+                large = large.join(centres.select("path", "hub"), "path")
                 # The hub of a large group of copies meets them all, so every hub is there once for each share of the texts.
-                hubs = large.select("hub").distinct().join(sketched.select(F.col("text").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub")
+                hubs = centres.select("hub", "hub_sketch").distinct()
                 hubs = hubs.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(HUB_SHARES - 1))))
                 large = large.groupBy("text", "hub").agg(F.collect_list("path").alias("paths"))  # they may share many buckets
                 large = large.withColumn("share", F.pmod(F.hash("text"), F.lit(HUB_SHARES))).join(hubs, ["hub", "share"])
