@@ -27,6 +27,7 @@ from pricelake.llm.hashing import blocks, mix, pack, run_hashes
 from pricelake.operators.graph import connected_components
 
 
+HUB_MEMBERS = 64  # of a bucket, about, that its hub is made from
 HUB_SHARES = 32
 
 
@@ -35,9 +36,9 @@ class JoinSettings:
     words: int = 5  # in an n-gram; a shorter text is one n-gram
     similarity: float = 0.8  # least Jaccard similarity of a link
     recall: float = 0.999  # for a pair that is exactly as similar
-    runs: int = 16  # in one go
+    runs: int = 26  # in one go; enough for the wanted recall after up to six splits
     sketch: int = 128  # MinHash values of a text
-    small: int = 64  # texts in a bucket that are compared pair by pair
+    small: int = 256  # texts in a bucket that are compared pair by pair
     depth: int = 6  # splits; the texts of a bucket that is still large then are all compared exactly
     block: int = 512  # texts, and block_grams n-grams, that a task compares at once with as many others
     block_grams: int = 2_000_000
@@ -166,7 +167,7 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
                 links.append(large.select(F.col("text").alias("a"), F.col("path").alias("b")))
                 more = False
             elif more:
-                few = large.where(F.pmod(F.xxhash64("path", "text"), "n") < s.small).join(sketched, "text")  # about as many from every bucket
+                few = large.where(F.pmod(F.xxhash64("path", "text"), "n") < HUB_MEMBERS).join(sketched, "text")  # about as many from every bucket
                 few = few.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("text", "sketch"))).alias("members"))
                 centres = stored(map_batches(few, centre, "path long, hub_sketch binary").withColumn("hub", F.xxhash64("hub_sketch")), "hubs")
                 large = large.join(centres.select("path", "hub"), "path")
