@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelake.functions import haversine_km
+from pricelake.functions.geo import EARTH_RADIUS_KM
 from pricelake.operators.ranking import rows_at_group_min, top_k_ranked
 from pricelake.operators.reshape import unpivot_groups
 from pricelake.plans.pipeline import Layers
@@ -67,53 +68,51 @@ def brand_premium_by_fuel(layers: Layers) -> DataFrame:
 
 
 def nearest_competitor_price(layers: Layers, radius_km: float = 5.0) -> DataFrame:
-    """For each open station and fuel, competitors within ``radius_km`` and the cheapest of them.
+    """For each open station and fuel, competitors within ``radius_km`` and the cheapest of them."""
+    base = open_station_prices(layers).where("reported_latitude IS NOT NULL AND reported_longitude IS NOT NULL")
+    lat, lon = F.col("reported_latitude").cast("double").alias("lat"), F.col("reported_longitude").cast("double").alias("lon")
+    return competitors_nearby(base.select("forecourt_id", "fuel_type_code", "price", lat, lon), radius_km)
 
-    A grid join: stations fall in cells of ``cell`` degrees; each station probes
-    only the cells that can hold a point within the radius (one cell either side
-    in latitude, more in longitude towards the poles), then the exact
-    great-circle distance filters the candidates. Work per station is bounded by
-    the density of stations near it, never by the size of a group.
+
+def competitors_nearby(prices: DataFrame, radius_km: float) -> DataFrame:
+    """For each price at a position (``lat``, ``lon``), the stations within the radius that sell the same fuel.
+
+    ``prices`` has one row for each station and fuel. Stations at one position are first brought down to their number
+    and their two cheapest, so that many stations without a real position (0, 0) are no work for each other. Positions
+    are joined over a grid: each looks only into cells that can hold a point within the radius, on both sides of the
+    180th meridian and around the poles, and the exact distance then decides.
     """
-    cell = 0.05
-    km_per_degree = 2 * math.pi * 6371.0088 / 360
-    lat_cells = math.ceil(radius_km / km_per_degree / cell)
-    base = open_station_prices(layers).where(
-        F.col("reported_latitude").isNotNull() & F.col("reported_longitude").isNotNull()
-    ).select(
-        "forecourt_id", "fuel_type_code", "price",
-        F.col("reported_latitude").cast("double").alias("lat"),
-        F.col("reported_longitude").cast("double").alias("lon"),
-    )
-    base = base.withColumn("cy", F.floor(F.col("lat") / cell)).withColumn("cx", F.floor(F.col("lon") / cell))
-    # Longitude cells to probe: the radius in degrees of longitude at the cell row's widest latitude.
-    widest = F.least(F.abs(F.col("lat")) + F.lit(lat_cells * cell), F.lit(89.0))
-    lon_cells = F.ceil(F.lit(radius_km / km_per_degree / cell) / F.cos(F.radians(widest))).cast("int")
-    probes = base.select(
-        F.col("forecourt_id").alias("id"), "fuel_type_code", "lat", "lon",
-        F.explode(F.sequence(F.col("cy") - lat_cells, F.col("cy") + lat_cells)).alias("cy"),
-        F.sequence(F.col("cx") - lon_cells, F.col("cx") + lon_cells).alias("_cxs"),
-    ).select("id", "fuel_type_code", "lat", "lon", "cy", F.explode("_cxs").alias("cx"))
-    targets = base.select(
-        F.col("forecourt_id").alias("other_id"), "fuel_type_code", "cy", "cx",
-        F.col("lat").alias("olat"), F.col("lon").alias("olon"), F.col("price").alias("oprice"),
-    )
-    near = (
-        probes.join(targets, ["fuel_type_code", "cy", "cx"])
-        .where(F.col("id") != F.col("other_id"))
-        .where(haversine_km("lat", "lon", "olat", "olon") <= radius_km)
-    )
-    stats = near.groupBy(F.col("id").alias("forecourt_id"), "fuel_type_code").agg(
-        F.count(F.lit(1)).alias("competitors"),
-        F.min(F.struct("oprice", "other_id")).alias("_best"),
-    )
+    cell = 0.05  # degrees
+    around = round(360 / cell)
+    reach = radius_km / (2 * math.pi * EARTH_RADIUS_KM / 360) / cell
+    rows = math.ceil(reach)
+    place = ["fuel_type_code", "lat", "lon"]
+    offer = F.struct("price", F.col("forecourt_id").alias("id"))
+
+    places = prices.groupBy(*place).agg(F.count("*").alias("n"), F.min(offer).alias("first"))
+    firsts = places.select("fuel_type_code", F.col("first.id").alias("forecourt_id"))
+    seconds = prices.join(firsts, ["fuel_type_code", "forecourt_id"], "left_anti").groupBy(*place).agg(F.min(offer).alias("second"))
+
+    places = places.withColumns({"y": F.floor(F.col("lat") / cell), "x": F.pmod(F.floor(F.col("lon") / cell), F.lit(around))})
+    # A degree of longitude is shortest at the end of the reach that is nearer to a pole; at the pole, all cells are near.
+    widest = F.least(F.abs("lat") + (rows + 1) * cell, F.lit(89.999))
+    columns = F.least(F.ceil(F.lit(reach) / F.cos(F.radians(widest))), F.lit(around // 2))
+    probes = places.select(*place, F.explode(F.sequence(F.col("y") - rows, F.col("y") + rows)).alias("y"), "x", columns.alias("columns"))
+    xs = F.array_distinct(F.transform(F.sequence(F.col("x") - F.col("columns"), F.col("x") + F.col("columns")), lambda x: F.pmod(x, F.lit(around))))
+    probes = probes.select(*place, "y", F.explode(xs).alias("x"))
+    targets = places.select("fuel_type_code", "y", "x", "n", "first", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"))
+    near = probes.join(targets, ["fuel_type_code", "y", "x"]).where(haversine_km("lat", "lon", "to_lat", "to_lon") <= radius_km)
+    elsewhere = (F.col("lat") != F.col("to_lat")) | (F.col("lon") != F.col("to_lon"))
+    near = near.groupBy(*place).agg(
+        F.sum("n").alias("n"), F.min(F.when(elsewhere, F.col("first"))).alias("other"), F.min(F.when(~elsewhere, F.col("first"))).alias("first")
+    )
+    own = F.when(F.col("first.id") == F.col("forecourt_id"), F.col("second")).otherwise(F.col("first"))
     return (
-        base.join(stats, ["forecourt_id", "fuel_type_code"], "left")
+        prices.join(near.join(seconds, place, "left"), place)
+        .withColumn("best", F.least("other", own))
         .select(
-            "forecourt_id", "fuel_type_code", "price",
-            F.coalesce("competitors", F.lit(0)).cast("bigint").alias("competitors"),
-            F.col("_best.oprice").alias("cheapest_nearby_price"),
-            F.col("_best.other_id").alias("cheapest_nearby_id"),
+            "forecourt_id", "fuel_type_code", "price", (F.col("n") - 1).alias("competitors"),
+            F.col("best.price").alias("cheapest_nearby_price"), F.col("best.id").alias("cheapest_nearby_id"),
         )
     )
 

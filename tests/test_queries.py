@@ -7,6 +7,7 @@ import pytest
 
 from pricelake import jobs
 from pricelake.functions.geo import EARTH_RADIUS_KM
+from pricelake.plans.market import competitors_nearby
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,17 @@ def test_nearest_competitor_matches_all_pairs(spark, base):
         assert g.cheapest_nearby_id == i
 
 
+def test_competitors_at_one_position_across_the_meridian_and_at_a_pole(spark):
+    places = [(0.0, 0.0)] * 300 + [(0.0, 0.03), (51.5, -0.1), (51.5, -0.1), (10.0, 179.99), (10.0, -179.99), (89.99, 10.0), (89.99, -170.0), (60.0, 5.0)]
+    rows = [(k, fuel, float(100 + k * 7 % 13), lat, lon) for k, (lat, lon) in enumerate(places) for fuel in ("E10", "B7") if k % 5 or fuel == "E10"]
+    found = competitors_nearby(spark.createDataFrame(rows, "forecourt_id long, fuel_type_code string, price double, lat double, lon double"), 5.0)
+    expected = []
+    for k, fuel, price, lat, lon in rows:
+        near = [(p, j) for j, f, p, a, b in rows if j != k and f == fuel and _km(lat, lon, a, b) <= 5]
+        expected.append((k, fuel, price, len(near), *min(near, default=(None, None))))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
+
+
 def _open_prices(spark, base):
     lp = jobs.gold_latest_prices(spark, base).toPandas()
     act = jobs.gold_active_forecourts(spark, base).toPandas()[["forecourt_id", "trading_name"]]
