@@ -4,7 +4,7 @@ from pricelake.functions.geo import EARTH_RADIUS_KM, haversine_km
 from pricelake.functions.parsing import parse_decimal, parse_feed_timestamp, parse_flag, unreadable
 from pricelake.functions.postcode import clean_postcode, outward_code, postcode_area
 from pricelake.functions.prices import outrageous, repair_price
-from pricelake.functions.util import as_col, null_safe_differs
+from pricelake.functions.util import as_col, null_safe_differs, row_hashes
 
 __all__ = [
     "EARTH_RADIUS_KM",
@@ -19,5 +19,6 @@ __all__ = [
     "parse_flag",
     "postcode_area",
     "repair_price",
+    "row_hashes",
     "unreadable",
 ]

@@ -13,6 +13,7 @@ from pricelake.functions import (
     parse_flag,
     postcode_area,
     repair_price,
+    row_hashes,
 )
 from pricelake.operators.graph import bipartite_components
 from pricelake.operators.history import max_before
@@ -121,9 +122,10 @@ def station_identity_resolution(bronze_prices: DataFrame) -> DataFrame:
 def feed_duplicate_rates(feed: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct raw records, and records not seen in any earlier-landed file."""
     feed = normalize_feed_headers(feed)
-    per_file = feed.groupBy("file_name", "file_landed_at", *RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    # First landing of each record; a window over one record's files (NULLs group together).
-    first = F.min("file_landed_at").over(Window.partitionBy(*RECORD_COLUMNS))
+    # Only the hashes of records are shuffled, once: by them, all copies of a record come together.
+    rows = feed.select("file_name", "file_landed_at", row_hashes(RECORD_COLUMNS).alias("record")).repartition("record")
+    per_file = rows.groupBy("file_name", "file_landed_at", "record").agg(F.count(F.lit(1)).alias("_n"))
+    first = F.min("file_landed_at").over(Window.partitionBy("record"))  # when the record first landed
     joined = per_file.select("file_name", "file_landed_at", "_n", first.alias("_first"))
     return joined.groupBy("file_name", "file_landed_at").agg(
         F.sum("_n").cast("bigint").alias("rows"),
