@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from pricelake.operators.history import END, START, as_of, max_before, previous_in_key, scd2
+from pricelake.operators.history import END, START, as_of, max_before, previous_in_key, scd2, splice
 
 SCHEMA = "k string, t timestamp, p double"
 COLS = ["k", "t", "p"]
@@ -91,3 +91,17 @@ def test_max_before(spark):
 def test_null_sequence_dropped(spark):
     assert history(spark, [("s", None, 1.0)]) == []
     assert F is not None
+
+
+def test_splice_marks_what_changes(spark):
+    stored = scd2(spark.createDataFrame([("s", ts(9), 139.0), *BATCH1], SCHEMA), ["k"], "t", COLS)
+    new = spark.createDataFrame([("s", ts(11), 142.0), ("s", ts(12), 145.0), ("s", ts(12), 144.0)], SCHEMA)
+    since = new.groupBy("k").agg(F.min("t").alias("since"), F.lit(False).alias("whole"))
+    got = splice(stored, new, since, ["k"], "t", COLS)
+    assert sorted((r.p, r.t, r[END], r.gone, r.gone_end, r.added, r.replaced) for r in got.collect()) == [
+        (140.0, ts(10), ts(11), True, ts(12), True, False),  # ends earlier
+        (142.0, ts(11), ts(12), False, None, True, False),
+        (145.0, ts(12), None, True, None, True, True),
+    ]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in plan  # stored and new rows meet in one pass
