@@ -5,8 +5,9 @@ sets overlap. A run sends a text down every branch whose value, hashed together
 far, falls below a bound; the bound is such that two texts at the threshold share one branch at each
 split on average. Texts that share a small bucket are compared with each other. A large bucket is
 compared with its hub, the sketch that most of its closest members agree on, which catches groups of
-copies of any size, and the texts that are not very close to it are split again. Runs are repeated until a pair at the threshold has met with
-the wanted probability at the depth that was reached.
+copies of any size, and the texts that are not very close to it are split again, by the values that they
+do not have in common with it: a passage that many texts share thus keeps them together only once. Runs are
+repeated until a pair at the threshold has met with the wanted probability at the depth that was reached.
 
 Pairs that look close by their sketches only choose which texts are brought together; links come from an
 exact comparison of the n-gram sets, in blocks of bounded size for large groups.
@@ -36,7 +37,7 @@ class JoinSettings:
     words: int = 5  # in an n-gram; a shorter text is one n-gram
     similarity: float = 0.8  # least Jaccard similarity of a link
     recall: float = 0.999  # for a pair that is exactly as similar
-    runs: int = 26  # in one go; enough for the wanted recall after up to six splits
+    runs: int = 16  # in one go; enough for the wanted recall after up to two splits
     sketch: int = 128  # MinHash values of a text
     small: int = 256  # texts in a bucket that are compared pair by pair
     depth: int = 6  # splits; the texts of a bucket that is still large then are all compared exactly
@@ -75,11 +76,20 @@ def _matrix(sketches: pa.Array, kind: type = np.uint8) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), kind).reshape(len(sketches), -1)
 
 
-def _branches(paths: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows that go on, once for each branch taken, and the paths that they take."""
+def _branches(paths: np.ndarray, sketches: np.ndarray, similarity: float, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that go on, once for each branch taken, and the paths that they take.
+
+    Places marked in ``common`` open no branch. Similar texts that share all of those agree on so many places less, so
+    each other place opens a branch more often, and they still share one on average. Of two texts the one with fewer
+    marked places decides, and they cannot share more than it has.
+    """
     places = mix(np.arange(sketches.shape[1], dtype=np.uint64), 3)
     chance = mix(mix(sketches.astype(np.uint64) ^ places) ^ paths[:, None], 5)
-    row, place = np.nonzero(chance < np.uint64(int(2.0**64 / (similarity * sketches.shape[1]))))
+    if common is None:
+        taken = chance < np.uint64(int(2.0**64 / (similarity * sketches.shape[1])))
+    else:
+        taken = ~common & (chance < (2.0**64 / (similarity * sketches.shape[1] - common.sum(1))).astype(np.uint64)[:, None])
+    row, place = np.nonzero(taken)
     return row, mix(chance[row, place], 9)
 
 
@@ -138,19 +148,21 @@ def _candidates(texts: DataFrame, s: JoinSettings) -> DataFrame:
             text, met = batch.column(0).to_numpy(), batch.column(1)
             own, owner, entries = _matrix(batch.column(2)), np.repeat(np.arange(batch.num_rows), met.value_lengths()), met.flatten()
             hub, paths = entries.field(0).to_numpy(), entries.field(1)
-            same = (own[owner] == _matrix(entries.field(2))).mean(1)
+            agree = own[owner] == _matrix(entries.field(2))
+            same = agree.mean(1)
             # One link joins a text to a hub; its other hubs are linked to that one, once for all texts that share them.
             link = np.flatnonzero(same >= hub_loose)
             linked, first = np.unique(owner[link], return_index=True)
             through = hub[link][first][np.searchsorted(linked, owner[link])]
             hubs = np.unique(np.stack([through, hub[link]])[:, through != hub[link]], axis=1)
             a, b = np.concatenate([text[linked], hubs[0]]), np.concatenate([hub[link][first], hubs[1]])
-            on = np.repeat(same < hub_close, paths.value_lengths())
-            path, owner = paths.flatten().to_numpy()[on], np.repeat(owner, paths.value_lengths())[on]
-            row, taken = _branches(path.view(np.uint64), own[owner], s.similarity)
+            entry = np.repeat(np.arange(len(hub)), paths.value_lengths())
+            on = same[entry] < hub_close
+            path, entry = paths.flatten().to_numpy()[on], entry[on]
+            row, taken = _branches(path.view(np.uint64), own[owner[entry]], s.similarity, agree[entry])
             return {
                 "path": np.concatenate([np.zeros(len(a), np.int64), taken.view(np.int64)]),
-                "text": np.concatenate([a, text[owner[row]]]),
+                "text": np.concatenate([a, text[owner[entry[row]]]]),
                 "hub": pa.array(np.concatenate([b, np.zeros(len(row), np.int64)]), mask=np.arange(len(a) + len(row)) >= len(a)),
             }
 

@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from pricelake.llm.near_duplicates import JoinSettings, drop_near_duplicates, near_duplicates
+from pricelake.llm.near_duplicates import JoinSettings, _branches, drop_near_duplicates, near_duplicates
 from tests.llm.texts import ODD, prose, table
 
 
@@ -51,3 +52,19 @@ def test_repeated_and_null_ids_and_empty_table(spark):
     assert sorted((r.doc_id is None, r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(True, 0, ""), (False, 1, a), (False, 1, b), (False, 3, "")])
     assert kept.columns == table(spark, []).columns
     assert near_duplicates(table(spark, [])).count() == 0
+
+
+def test_texts_that_share_a_passage_part_after_one_split():
+    """Pairs at the threshold still meet as often as without the passage."""
+    rng, texts, places = np.random.default_rng(5), 2000, 128
+    common = np.arange(places) < 50
+    sketches = rng.integers(0, 256, (texts, places), np.uint8)
+    sketches[:, common] = 7
+    sketches[1::2, :102] = sketches[::2, :102]  # neighbours agree on 0.8 of all places
+    row, taken = _branches(np.full(texts, 3, np.uint64), sketches, 0.8, np.repeat(common[None], texts, 0))
+    assert np.unique(taken, return_counts=True)[1].max() < 50
+    met = 0
+    for path in range(200):
+        row, taken = _branches(np.full(2, path, np.uint64), sketches[:2], 0.8, np.repeat(common[None], 2, 0))
+        met += len(np.intersect1d(taken[row == 0], taken[row == 1])) > 0
+    assert met / 200 > 0.52  # 0.63 on average
