@@ -105,3 +105,16 @@ def test_splice_marks_what_changes(spark):
     ]
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "FullOuter" not in plan  # stored and new rows meet in one pass
+
+
+def test_versions_of_a_week_stay_together(spark):
+    # Neighbouring versions are mostly alike: apart, each would take its full size in shuffles and files.
+    rows = [(f"k{i % 3}", ts(0, day=5) + dt.timedelta(hours=10 * i), 1.0) for i in range(30)]  # two weeks, from a Monday on
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = scd2(spark.createDataFrame(rows, SCHEMA), ["k"], "t", COLS)
+        found = out.select("k", "t", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(found) == 30
+    assert len({(r.k, r.t.isocalendar().week, r.task) for r in found}) == 6  # one task for each of three keys and two weeks
